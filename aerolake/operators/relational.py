@@ -68,3 +68,20 @@ def share(part, whole) -> Column:
     """``part / whole`` as a double."""
     return F.col(part).cast("double") / F.col(whole).cast("double") if isinstance(part, str) \
         else part.cast("double") / whole.cast("double")
+
+
+def first_of_latest(
+    df: DataFrame, key: Sequence[str], latest: str, order: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """One row per ``key``: among rows with the greatest ``latest`` value, the smallest by ``order``.
+
+    ``order`` compares NULL lowest.  Both steps are mergeable aggregates (a max, then
+    a min over a struct), joined on one row per key, so no single task ever holds all
+    rows of a hot key.  Returns ``key`` + ``keep`` columns.
+    """
+    newest = df.groupBy(*key).agg(F.max(latest).alias("_latest"))
+    cond = [df[k].eqNullSafe(newest[k]) for k in key] + [df[latest] == newest["_latest"]]
+    in_latest = df.join(newest, cond, "left_semi")
+    fields = list(order) + [c for c in keep if c not in order]
+    best = in_latest.groupBy(*key).agg(F.min(F.struct(*[F.col(c) for c in fields])).alias("_best"))
+    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in keep])

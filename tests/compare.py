@@ -29,6 +29,8 @@ def _norm(v, digits: int):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, (list, tuple)):

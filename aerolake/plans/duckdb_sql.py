@@ -58,3 +58,15 @@ CODES_CTE = """codes AS (
   SELECT icao_aerodromo_origem AS icao FROM flight_records WHERE icao_aerodromo_origem IS NOT NULL
   UNION
   SELECT icao_aerodromo_destino FROM flight_records WHERE icao_aerodromo_destino IS NOT NULL)"""
+
+
+def minutes(a: str, b: str) -> str:
+    """DuckDB expression: minutes from timestamp ``a`` to ``b`` as DOUBLE."""
+    return f"((epoch({b}) - epoch({a})) / 60.0)"
+
+
+# Flight records with their four strictly parsed times (sd, ad, sa, aa).
+FLIGHTS_TS_CTE = f"""ft AS (
+  SELECT *, {ts('partida_prevista')} AS sd, {ts('partida_real')} AS ad,
+         {ts('chegada_prevista')} AS sa, {ts('chegada_real')} AS aa
+  FROM flight_records)"""

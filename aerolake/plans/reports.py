@@ -328,7 +328,7 @@ def top_airline_per_airport(spark, root: str) -> DataFrame:
 
 _MOVES_BY_NAME = """
 legs AS (
-  SELECT icao_aerodromo_origem AS airport, icao_empresa_aerea AS carrier, {dep} AS at, 1 AS is_dep
+  SELECT icao_aerodromo_origem AS airport, icao_empresa_aerea AS carrier, {dep} AS t, 1 AS is_dep
   FROM flight_records WHERE icao_aerodromo_origem IS NOT NULL AND {dep} IS NOT NULL
   UNION ALL
   SELECT icao_aerodromo_destino, icao_empresa_aerea, {arr}, 0
@@ -367,7 +367,7 @@ def top_airline_per_airport_year(spark, root: str) -> DataFrame:
 
 TOP_AIRLINE_PER_AIRPORT_YEAR_SQL = f"""
 WITH {q.AIRLINES_CTE}, {q.REPLIES_CTE}, {q.KNOWN_CTE},
-{_MOVES_BY_NAME.format(dep=q.ts('partida_real'), arr=q.ts('chegada_real'), year_col='CAST(year(l.at) AS INTEGER) AS year,')},
+{_MOVES_BY_NAME.format(dep=q.ts('partida_real'), arr=q.ts('chegada_real'), year_col='CAST(year(l.t) AS INTEGER) AS year,')},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY airport, year ORDER BY movements DESC, legal_name) AS rn
            FROM moves)
 SELECT k.name AS airport_name, r.airport, r.year, r.legal_name, r.departures, r.arrivals, r.movements

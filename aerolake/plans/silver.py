@@ -215,12 +215,12 @@ def flight_feed_parse(spark, root: str) -> DataFrame:
     return parsed.select("source_file", "line_no", "item", *feedlib.FLIGHT_COLUMNS)
 
 
-def _feed_json_cte() -> str:
-    return """lines AS (
+def _feed_json_cte(source: str = "flight_feed") -> str:
+    return f"""lines AS (
   SELECT source_file, line_no, line,
          CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j,
          regexp_full_match(line, '\\s*') AS blank
-  FROM flight_feed),
+  FROM {source}),
 kinds AS (
   SELECT *, CASE
       WHEN blank THEN 'blank'

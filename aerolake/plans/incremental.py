@@ -175,12 +175,17 @@ WHERE c.icao NOT IN (SELECT icao FROM existing)
 """
 
 
-def merge_airports(spark: SparkSession, updates: DataFrame, airports_path: str) -> None:
-    """Upsert ``updates`` into the stored airport table: new codes inserted, others replaced."""
+def merge_airports(spark: SparkSession, found: DataFrame, airports_path: str) -> None:
+    """Upsert typed airport rows (see :func:`airports_from_replies`) by ``lookup_code``.
+
+    New codes are inserted and codes looked up again replace their row.
+    """
     current = writers.read_parquet_or_none(spark, airports_path)
-    merged = updates if current is None else current.join(updates.select("icao"), "icao", "left_anti").unionByName(
-        updates.select(*current.columns)
-    )
+    merged = found
+    if current is not None:
+        merged = current.join(found.select("lookup_code"), "lookup_code", "left_anti").unionByName(
+            found.select(*current.columns)
+        )
     writers.replace_from_itself(merged, airports_path)
 
 
@@ -225,8 +230,7 @@ def run_incremental_lookup(
     pending = pending_lookups(codes, log)
     replies = lookup.store_replies(replies_for(pending.select("icao")))
     writers.append_log_csv(log_rows(pending.select("icao"), replies, run_date), log_path)
-    existing = log.where((F.col("status") == STATUS_OK) & F.col("icao").isNotNull()).select("icao").distinct()
-    merge_airports(spark, airport_updates(existing.limit(0), pending, replies), airports_path)
+    merge_airports(spark, airports_from_replies(replies), airports_path)
     return pending
 
 

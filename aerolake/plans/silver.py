@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.codes import iata_of_pair, icao_of_pair
-from aerolake.functions.headers import camel_header_udf
+from aerolake.functions.headers import camel_header_udf, snake_header_udf
 from aerolake.functions.timeparse import (
     FLIGHT_TIME_COLUMNS,
     day_first_date,
@@ -22,6 +22,7 @@ from aerolake.functions.timeparse import (
 from aerolake.plans import duckdb_sql as q
 from aerolake.sources import feed as feedlib
 from aerolake.sources import tables
+from aerolake.sources.files import raw_header_lines
 
 # Columns a registry snapshot must carry (snake_case of its CSV headers).
 REGISTRY_COLUMNS = (
@@ -281,3 +282,26 @@ def flight_header_names(spark, root: str) -> DataFrame:
         .cast("string")
         .alias("clean_name"),
     )
+
+
+def registry_header_names(spark, snapshots_path: str) -> DataFrame:
+    """Each raw header of the registry CSV snapshots under ``snapshots_path``, snake_cased.
+
+    ``raw_name``, ``clean_name``, its column ``position`` and the number of
+    snapshot ``files`` that carry it.  Two headers with one clean name fail the job.
+    """
+    from pyspark.sql import Window
+
+    fields = raw_header_lines(spark, snapshots_path)
+    names = fields.groupBy("raw_name", "position").agg(F.count_distinct("source_file").alias("files"))
+    named = names.withColumn("clean_name", snake_header_udf("raw_name"))
+    clash = F.size(F.collect_set("raw_name").over(Window.partitionBy("clean_name")))
+    return named.select(
+        "raw_name",
+        F.when(clash > 1, F.raise_error(F.concat(F.lit("colliding column name: "), F.col("clean_name"))))
+        .otherwise(F.col("clean_name"))
+        .cast("string")
+        .alias("clean_name"),
+        F.col("position").cast("int").alias("position"),
+        "files",
+    )

@@ -45,13 +45,16 @@ def replace_from_itself(df: DataFrame, path: str) -> None:
 
 
 def append_log_csv(df: DataFrame, path: str, partition_col: str = "run_date") -> None:
-    """Append log rows as ';' CSV with a header, one folder per ``partition_col`` value.
+    """Add log rows as ';' CSV with a header, one folder per ``partition_col`` value.
 
-    Earlier runs' files are never touched: append mode only adds files.
+    Only the folders of the run dates in ``df`` are written (dynamic partition
+    overwrite): earlier runs' files are never touched, and a run that is retried
+    replaces its own folder instead of logging its lookups twice.
     """
     (
         df.repartition(partition_col)
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .option("sep", ";")
         .option("header", True)

@@ -25,19 +25,14 @@ def _col(c) -> Column:
 
 
 def flight_time(c) -> Column:
-    """The text as a wall-clock ``timestamp_ntz``, NULL unless strictly valid."""
+    """The text as a wall-clock ``timestamp_ntz``, NULL unless strictly valid.
+
+    The shape check admits only ``yyyy-MM-dd HH:mm:ss`` with a 24-hour clock; the
+    cast then rejects days that do not exist (30 February).  A cast to
+    ``timestamp_ntz`` involves no time zone, so no wall-clock value ever moves.
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(FLIGHT_TIME_SHAPE),
-        F.try_make_timestamp_ntz(
-            F.substring(c, 1, 4).cast("int"),
-            F.substring(c, 6, 2).cast("int"),
-            F.substring(c, 9, 2).cast("int"),
-            F.substring(c, 12, 2).cast("int"),
-            F.substring(c, 15, 2).cast("int"),
-            F.substring(c, 18, 2).cast("decimal(16,6)"),
-        ),
-    )
+    return F.when(c.rlike(FLIGHT_TIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
 def is_valid_flight_time(c) -> Column:

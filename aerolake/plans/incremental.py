@@ -243,10 +243,12 @@ def new_feed_rows(landed: DataFrame, feed: DataFrame) -> DataFrame:
     A file delivered twice is one file: each (file, line number) is read once.
     Loaded names come from the landed table's ``source_file`` values.
     """
-    lines = feed.groupBy("source_file", "line_no").agg(F.min("line").alias("line"))
+    # Drop loaded files first (one row per file name on the small side), so only new
+    # files' lines reach the de-duplicating shuffle.
     loaded = landed.select("source_file").distinct()
-    fresh = lines.join(loaded, "source_file", "left_anti")
-    return feedlib.parse_feed(fresh).select(*feedlib.LANDED_COLUMNS)
+    fresh = feed.join(loaded, "source_file", "left_anti")
+    lines = fresh.groupBy("source_file", "line_no").agg(F.min("line").alias("line"))
+    return feedlib.parse_feed(lines).select(*feedlib.LANDED_COLUMNS)
 
 
 def incremental_flight_ingest(spark, root: str) -> DataFrame:

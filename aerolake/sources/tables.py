@@ -46,3 +46,13 @@ def airport_service(spark: SparkSession, root: str) -> DataFrame:
 def lookup_log(spark: SparkSession, root: str) -> DataFrame:
     """Earlier lookup runs: ``icao``, ``status`` ('ok' / 'n encontrado'), ``log_file``."""
     return read_table(spark, root, LOOKUP_LOG)
+
+
+LANDED_TABLES = (FLIGHT_RECORDS, FLIGHT_FEED, AIRLINE_REGISTRY, AIRPORT_SERVICE, LOOKUP_LOG)
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register the landed tables as temporary views under their names, for SQL users."""
+    for name in LANDED_TABLES:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(LANDED_TABLES)

@@ -56,19 +56,24 @@ def ingest_feed_stream(
     """Append the records of each new feed file to ``sink_dir``; unreadable lines to quarantine.
 
     A file whose name is already in ``loaded_names`` (column ``source_file``) or was
-    written by an earlier batch is skipped.
+    written by an earlier batch is skipped.  Written names are kept in a small
+    manifest (``_files``, one row per file) beside the rows.
     """
 
+    manifest = f"{sink_dir}/_files"
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = unique_lines(batch)
         seen = loaded_names.select("source_file")
-        earlier = _earlier_batches(spark, sink_dir, batch_id)
+        earlier = _earlier_batches(spark, manifest, batch_id)
         if earlier is not None:
             seen = seen.unionByName(earlier.select("source_file"))
-        fresh = lines.join(seen.distinct(), "source_file", "left_anti")
-        rows = records_of(fresh).select(*feedlib.LANDED_COLUMNS)
+        fresh = batch.join(seen.distinct(), "source_file", "left_anti")
+        lines = unique_lines(fresh)
+        rows = records_of(lines).select(*feedlib.LANDED_COLUMNS)
         _write_batch(rows, sink_dir, batch_id)
-        _write_batch(feedlib.feed_quarantine(fresh), quarantine_dir, batch_id)
+        _write_batch(feedlib.feed_quarantine(lines), quarantine_dir, batch_id)
+        # One row per file written, read by later batches instead of the rows.
+        _write_batch(fresh.select("source_file").distinct(), manifest, batch_id)
 
     _run(read_feed_stream(spark, landing_dir).writeStream.foreachBatch(per_batch), checkpoint)
 
@@ -91,14 +96,16 @@ def airport_movements_stream(
     The watermark for a file is the greatest event time of all earlier files minus
     ``delay_hours``; a record whose event time is earlier is dropped.  Each batch
     stores its window counts and its greatest event time, so the watermark of the
-    next batch is read back from the stored batches (it survives restarts).
+    next batch is read back from the stored marks (``_marks``, one row per batch),
+    so it survives restarts.
     """
+    marks = f"{sink_dir}/_marks"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         recs = records_of(unique_lines(batch)).select(
             F.col("icao_aerodromo_origem").alias("airport"), flight_time("partida_real").alias("t")
         ).where(F.col("airport").isNotNull() & F.col("t").isNotNull())
-        earlier = _earlier_batches(spark, sink_dir, batch_id)
+        earlier = _earlier_batches(spark, marks, batch_id)
         kept = recs
         if earlier is not None:
             mark = earlier.agg(F.max("max_event")).scalar()
@@ -106,23 +113,15 @@ def airport_movements_stream(
         counts = kept.groupBy("airport", F.date_trunc("hour", "t").alias("window_start")).agg(
             F.count(F.lit(1)).alias("departures")
         )
-        top = recs.agg(F.max("t").alias("max_event"))
-        out = counts.withColumn("max_event", F.lit(None).cast("timestamp_ntz")).unionByName(
-            top.select(
-                F.lit(None).cast("string").alias("airport"),
-                F.lit(None).cast("timestamp_ntz").alias("window_start"),
-                F.lit(None).cast("bigint").alias("departures"),
-                "max_event",
-            )
-        )
-        _write_batch(out, sink_dir, batch_id)
+        _write_batch(counts, sink_dir, batch_id)
+        _write_batch(recs.agg(F.max("t").alias("max_event")), marks, batch_id)
 
     _run(read_feed_stream(spark, landing_dir).writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def airport_movements_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Final hourly departures: window counts summed over all batches."""
-    s = spark.read.parquet(sink_dir).where(F.col("airport").isNotNull())
+    s = spark.read.parquet(sink_dir)
     return s.groupBy("airport", F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(
         F.sum("departures").cast("bigint").alias("departures")
     )

@@ -665,3 +665,73 @@ SELECT CAST(year(sd) AS VARCHAR) || CAST(month(sd) AS VARCHAR) AS period, count(
        count(ad) AS operated, count(DISTINCT source_file) AS files
 FROM ft WHERE sd IS NOT NULL GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- causes and punctuality by route
+
+
+def delay_by_justification(spark, root: str) -> DataFrame:
+    """Departure delay per carrier and justification code, to rank causes of lateness.
+
+    Over operated records (valid scheduled and actual departure) whose justification
+    code is present and not empty: flights, mean and greatest delay in minutes.
+    """
+    f = _flights(spark, root).where(
+        F.col("icao_empresa_aerea").isNotNull()
+        & F.col("codigo_justificativa").isNotNull()
+        & (F.col("codigo_justificativa") != "")
+        & F.col("sd").isNotNull()
+        & F.col("ad").isNotNull()
+    )
+    delay = minutes_between("sd", "ad")
+    return f.groupBy(
+        F.col("icao_empresa_aerea").alias("carrier"), F.col("codigo_justificativa").alias("justification")
+    ).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(delay).alias("avg_dep_delay_min"),
+        F.max(delay).alias("max_dep_delay_min"),
+    )
+
+
+DELAY_BY_JUSTIFICATION_SQL = f"""
+WITH {q.FLIGHTS_TS_CTE}
+SELECT icao_empresa_aerea AS carrier, codigo_justificativa AS justification, count(*) AS flights,
+       avg({q.minutes('sd', 'ad')}) AS avg_dep_delay_min, max({q.minutes('sd', 'ad')}) AS max_dep_delay_min
+FROM ft
+WHERE icao_empresa_aerea IS NOT NULL AND codigo_justificativa IS NOT NULL AND codigo_justificativa <> ''
+  AND sd IS NOT NULL AND ad IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def route_on_time_rate_month(spark, root: str, threshold_min: float = 15) -> DataFrame:
+    """Per directed route and month of scheduled departure: operated departures and on-time share."""
+    f = _flights(spark, root).where(
+        F.col("icao_aerodromo_origem").isNotNull()
+        & F.col("icao_aerodromo_destino").isNotNull()
+        & F.col("sd").isNotNull()
+        & F.col("ad").isNotNull()
+    )
+    return (
+        f.groupBy(
+            F.col("icao_aerodromo_origem").alias("origin"),
+            F.col("icao_aerodromo_destino").alias("destination"),
+            month_text("sd").alias("month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("operated"),
+            F.count_if(minutes_between("sd", "ad") <= F.lit(float(threshold_min))).alias("on_time"),
+        )
+        .withColumn("on_time_rate", _ratio("on_time", "operated"))
+    )
+
+
+ROUTE_ON_TIME_RATE_MONTH_SQL = f"""
+WITH {q.FLIGHTS_TS_CTE}
+SELECT icao_aerodromo_origem AS origin, icao_aerodromo_destino AS destination, strftime(sd, '%Y-%m') AS month,
+       count(*) AS operated, count(*) FILTER (WHERE {q.minutes('sd', 'ad')} <= 15) AS on_time,
+       (count(*) FILTER (WHERE {q.minutes('sd', 'ad')} <= 15))::DOUBLE / count(*) AS on_time_rate
+FROM ft
+WHERE icao_aerodromo_origem IS NOT NULL AND icao_aerodromo_destino IS NOT NULL AND sd IS NOT NULL AND ad IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -73,8 +73,10 @@ def heavy_hitter_routes(spark, root: str, threshold: float = 0.005) -> DataFrame
         F.col("icao_aerodromo_origem").alias("origin"), F.col("icao_aerodromo_destino").alias("destination")
     ).agg(F.count(F.lit(1)).cast("double").alias("approx_flights"))
     total = routes.agg(F.sum("approx_flights")).scalar()
-    return routes.where(F.col("approx_flights") >= F.lit(threshold) * total).select(
-        "origin", "destination", "approx_flights", (F.col("approx_flights") / total).alias("share")
+    # The total is referenced once, so its subquery reuses the routes' exchange.
+    with_share = routes.withColumn("share", F.col("approx_flights") / total)
+    return with_share.where(F.col("share") >= F.lit(threshold)).select(
+        "origin", "destination", "approx_flights", "share"
     )
 
 

@@ -43,12 +43,15 @@ def schedule_features(df: DataFrame) -> DataFrame:
 
 
 def _feature_stages() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
+    # One multi-column indexer: all category counts come from a single pass.
+    idx = StringIndexer(
+        inputCols=list(CATEGORIES), outputCols=[f"{c}_i" for c in CATEGORIES], handleInvalid="keep"
+    )
     enc = OneHotEncoder(
         inputCols=[f"{c}_i" for c in CATEGORIES], outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep"
     )
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES], outputCol="features")
-    return [*idx, enc, vec]
+    return [idx, enc, vec]
 
 
 def cancellation_training_rows(flights: DataFrame) -> DataFrame:

@@ -102,10 +102,12 @@ def _epoch_seconds(ts) -> F.Column:
 def two_leg_connections(spark, root: str, min_min: int = 45, max_min: int = 240) -> DataFrame:
     """Same-carrier two-leg connections through each transfer airport within a time window.
 
-    A band join: each arriving leg is matched only against departures of the same
-    carrier from its destination in the hour buckets its window covers, so the join
-    never pairs all legs of a (carrier, airport) group -- candidates are bounded by
-    the departures within the window.
+    Legs are first counted per (carrier, origin, via, arrival second) and per
+    (carrier, via, destination, departure second), so legs that share all of those
+    collapse into one weighted row before any shuffle.  The weighted legs then meet
+    in a band join on (carrier, via, hour bucket): each arrival is matched only with
+    departures in the hour buckets its window covers, and a matched pair adds
+    ``n_in * n_out`` connections.  No (carrier, airport) group is ever paired whole.
     """
     f = tables.flight_records(spark, root).distinct()
     legs = f.where(
@@ -120,24 +122,27 @@ def two_leg_connections(spark, root: str, min_min: int = 45, max_min: int = 240)
         _epoch_seconds(flight_time("chegada_real")).alias("arr_s"),
     ).where(F.col("dep_s").isNotNull() & F.col("arr_s").isNotNull())
     lo, hi = min_min * 60, max_min * 60
-    first = legs.select(
+    arriving = legs.groupBy("carrier", F.col("o").alias("origin"), F.col("d").alias("via"), "arr_s").agg(
+        F.count(F.lit(1)).alias("n_in")
+    )
+    leaving = legs.groupBy("carrier", F.col("o").alias("via"), F.col("d").alias("destination"), "dep_s").agg(
+        F.count(F.lit(1)).alias("n_out")
+    )
+    first = arriving.select(
         "carrier",
-        F.col("o").alias("origin"),
-        F.col("d").alias("via"),
+        "origin",
+        "via",
         "arr_s",
+        "n_in",
         F.explode(F.sequence(F.floor((F.col("arr_s") + lo) / 3600), F.floor((F.col("arr_s") + hi) / 3600))).alias("bucket"),
     )
-    second = legs.select(
-        "carrier",
-        F.col("o").alias("via"),
-        F.col("d").alias("destination"),
-        "dep_s",
-        F.floor(F.col("dep_s") / 3600).alias("bucket"),
-    )
+    second = leaving.withColumn("bucket", F.floor(F.col("dep_s") / 3600))
     pairs = first.join(second, ["carrier", "via", "bucket"]).where(
         (F.col("dep_s") - F.col("arr_s")).between(lo, hi) & (F.col("destination") != F.col("origin"))
     )
-    return pairs.groupBy("carrier", "origin", "via", "destination").agg(F.count(F.lit(1)).alias("connections"))
+    return pairs.groupBy("carrier", "origin", "via", "destination").agg(
+        F.sum(F.col("n_in") * F.col("n_out")).cast("bigint").alias("connections")
+    )
 
 
 TWO_LEG_CONNECTIONS_SQL = f"""

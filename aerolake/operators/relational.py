@@ -56,20 +56,6 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     )
 
 
-def null_safe_sum(*cols) -> Column:
-    """Sum of columns with NULL taken as 0."""
-    total = F.lit(0)
-    for c in _cols(cols):
-        total = total + F.coalesce(c, F.lit(0))
-    return total
-
-
-def share(part, whole) -> Column:
-    """``part / whole`` as a double."""
-    return F.col(part).cast("double") / F.col(whole).cast("double") if isinstance(part, str) \
-        else part.cast("double") / whole.cast("double")
-
-
 def first_of_latest(
     df: DataFrame, key: Sequence[str], latest: str, order: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:

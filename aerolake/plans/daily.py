@@ -76,7 +76,10 @@ def run_daily(
     """
     if replies_for is None:
         service = tables.airport_service(spark, root)
-        replies_for = lambda codes: lookup.stored_replies(codes, service)
+
+        def replies_for(codes: DataFrame) -> DataFrame:
+            return lookup.stored_replies(codes, service)
+
     done = _done_steps(spark, lake, run_date)
     records = tables.flight_records(spark, root)
 

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.codes import icao_of_pair
 from aerolake.functions.replies import STATUS_OK, airport_fields, reply_status
 from aerolake.functions.timeparse import flight_time, period_text
 from aerolake.operators.relational import latest_per_key

@@ -28,7 +28,10 @@ CATEGORIES = ("carrier", "origin", "destination", "line_type", "hour", "weekday"
 def schedule_features(df: DataFrame) -> DataFrame:
     """Feature columns (all text, 'na' when missing) from flight-shaped rows."""
     sd = flight_time("partida_prevista")
-    text = lambda c: F.coalesce(c.cast("string"), F.lit("na"))
+
+    def text(c):
+        return F.coalesce(c.cast("string"), F.lit("na"))
+
     return df.withColumns(
         {
             "carrier": text(F.col("icao_empresa_aerea")),

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.functions.protect import encrypt_columns, hmac_sha256_hex, strip_spaces
 from aerolake.plans.silver import clean_registry

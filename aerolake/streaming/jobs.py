@@ -9,7 +9,6 @@ use a checkpoint folder given by the caller.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -196,7 +195,3 @@ def cancellation_counts_stream(spark: SparkSession, landing_dir: str, sink_dir:
         writers.overwrite_parquet(batch, sink_dir)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint)
-
-
-def run_stamp() -> str:
-    return dt.datetime.now().strftime("%Y%m%d%H%M%S%f")

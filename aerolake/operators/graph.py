@@ -84,61 +84,63 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-7,
-    check_every: int = 5,
-    max_iter: int = 1000,
+    check_every: int = 10,
+    max_iter: int = 2000,
 ) -> DataFrame:
     """Weighted PageRank with dangling-node redistribution; ranks sum to 1.
 
-    ``edges``: ``src``, ``dst``, ``w`` (positive weight).  Solves
-    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{u dangling} r(u)/N)
-    by power iteration.  The error left after a round is at most d/(1-d) times
-    that round's change, so iteration stops once the largest relative change of a
-    round, scaled by d/(1-d), is below ``rel_tol``.
-    Each round reads the previous ranks twice (the contributions and the dangling
-    mass, a scalar subquery), so every round is checkpointed to keep the plan
-    constant-size; only one scalar per ``check_every`` rounds reaches the driver.
+    ``edges``: ``src``, ``dst``, ``w`` (positive weight).  The ranks solve
+    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{u dangling} r(u)/N).
+    With teleport and dangling mass both spread uniformly, r is the solution x of
+    x = (1-d)/N + d * sum_u x(u) w(u,v)/W(u) (dangling nodes simply give nothing)
+    scaled to sum 1 (Del Corso, Gulli and Romani, 2005).  Each round of that
+    iteration reads the previous values once, so rounds stay lazy; every
+    ``check_every`` rounds the values are checkpointed (bounding plan and recovery
+    path) and the relative change since the last checkpoint is measured.  The
+    error left is at most d/(1-d) times a round's change, and a round changes less
+    than a block of rounds, so iteration stops once that bound is below ``rel_tol``.
     """
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _cut(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    # Links, nodes and values are all hash-partitioned with the session's shuffle
+    # partition count, and both joins of a round are shuffled hash joins: no side
+    # is broadcast, so the values may grow with the network.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = _cut(
+        w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).repartition(parts, "src")
+    )
     nodes = _cut(
         w.select(F.col("src").alias("id"))
         .unionByName(w.select(F.col("dst").alias("id")))
         .distinct()
-        .join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .repartition(parts, "id")
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
-    ranks = _cut(nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (
-            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        new = _cut(
-            ranks.select("id", "dangling")
-            .join(contrib, "id", "left")
-            .select(
-                "id",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + mass / F.lit(float(n)))).alias("rank"),
+    x = _cut(nodes.select("id", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_iter:
+        previous = x
+        for _ in range(check_every):
+            contrib = (
+                links.join(x.select(F.col("id").alias("src"), "x").hint("shuffle_hash"), "src")
+                .groupBy(F.col("dst").alias("id"))
+                .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
             )
-        )
-        if i % check_every == 0:
-            delta = (
-                new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))
-                .first()[0]
+            x = nodes.join(contrib.hint("shuffle_hash"), "id", "left").select(
+                "id", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
             )
-            ranks = new
-            if delta is not None and delta * damping / (1.0 - damping) < rel_tol:
-                break
-        else:
-            ranks = new
-    return ranks.select("id", "rank")
+        done += check_every
+        x = _cut(x)
+        change = (
+            x.join(previous.select("id", F.col("x").alias("old")), "id")
+            .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))
+            .first()[0]
+        )
+        if change is not None and change * damping / (1.0 - damping) < rel_tol:
+            break
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("id", (F.col("x") / total).alias("rank"))

@@ -1,11 +1,11 @@
 """The flight feed as a file stream.
 
 Feed files land in a folder, one file per delivered feed file, each holding the
-file's lines as ``(source_file, line_no, line)``.  Spark's file source takes new
-files in arrival (modification-time) order, one file per micro-batch, and records
-the files it has taken in its checkpoint, so a restarted query neither re-reads
-nor skips a file.  ``trigger(availableNow=True)`` processes what is there and
-stops, which is how the daily batch uses it.
+file's lines as ``(source_file, line_no, line)`` (each line number once).  Spark's
+file source takes new files in arrival (modification-time) order, a bounded number
+per micro-batch, and records the files it has taken in its checkpoint, so a
+restarted query neither re-reads nor skips a file.  ``trigger(availableNow=True)``
+processes what is there and stops, which is how the daily batch uses it.
 """
 
 from __future__ import annotations

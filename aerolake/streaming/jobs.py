@@ -11,7 +11,7 @@ from __future__ import annotations
 
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.replies import STATUS_OK
@@ -21,6 +21,8 @@ from aerolake.sources import writers
 from aerolake.streaming.feed_stream import read_feed_stream, records_of, unique_lines
 
 BATCH = "batch_id"
+# Files per micro-batch: enough to keep a cluster busy, few enough to bound a batch.
+FILES_PER_BATCH = 8
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -51,6 +53,7 @@ def ingest_feed_stream(
     sink_dir: str,
     quarantine_dir: str,
     checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Append the records of each new feed file to ``sink_dir``; unreadable lines to quarantine.
 
@@ -74,7 +77,7 @@ def ingest_feed_stream(
         # One row per file written, read by later batches instead of the rows.
         _write_batch(fresh.select("source_file").distinct(), manifest, batch_id)
 
-    _run(read_feed_stream(spark, landing_dir).writeStream.foreachBatch(per_batch), checkpoint)
+    _run(read_feed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def ingested_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -88,34 +91,42 @@ def ingested_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def airport_movements_stream(
-    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, delay_hours: int = 6
+    spark: SparkSession,
+    landing_dir: str,
+    sink_dir: str,
+    checkpoint: str,
+    delay_hours: int = 6,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Hourly actual departures per origin, dropping records older than the watermark.
 
-    The watermark for a file is the greatest event time of all earlier files minus
-    ``delay_hours``; a record whose event time is earlier is dropped.  Each batch
-    stores its window counts and its greatest event time, so the watermark of the
-    next batch is read back from the stored marks (``_marks``, one row per batch),
-    so it survives restarts.
+    The watermark for a file is the greatest event time of all earlier files (in
+    name order) minus ``delay_hours``; a record whose event time is earlier is
+    dropped.  Within a micro-batch the files are ordered by name and each gets the
+    running maximum of the files before it; across batches the maximum is read back
+    from the stored marks (``_marks``, one row per batch), so it survives restarts.
     """
     marks = f"{sink_dir}/_marks"
+    delay = F.expr(f"INTERVAL {delay_hours} HOURS")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         recs = records_of(unique_lines(batch)).select(
-            F.col("icao_aerodromo_origem").alias("airport"), flight_time("partida_real").alias("t")
+            "source_file", F.col("icao_aerodromo_origem").alias("airport"), flight_time("partida_real").alias("t")
         ).where(F.col("airport").isNotNull() & F.col("t").isNotNull())
+        per_file = recs.groupBy("source_file").agg(F.max("t").alias("file_max"))
+        # One row per file of the batch: the window runs over a handful of rows.
+        before = F.max("file_max").over(Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1))
         earlier = _earlier_batches(spark, marks, batch_id)
-        kept = recs
-        if earlier is not None:
-            mark = earlier.agg(F.max("max_event")).scalar()
-            kept = recs.where(mark.isNull() | (F.col("t") >= mark - F.expr(f"INTERVAL {delay_hours} HOURS")))
+        prior = earlier.agg(F.max("max_event")).scalar() if earlier is not None else F.lit(None).cast("timestamp_ntz")
+        per_file = per_file.select("source_file", (F.greatest(before, prior) - delay).alias("mark"))
+        kept = recs.join(per_file, "source_file").where(F.col("mark").isNull() | (F.col("t") >= F.col("mark")))
         counts = kept.groupBy("airport", F.date_trunc("hour", "t").alias("window_start")).agg(
             F.count(F.lit(1)).alias("departures")
         )
         _write_batch(counts, sink_dir, batch_id)
         _write_batch(recs.agg(F.max("t").alias("max_event")), marks, batch_id)
 
-    _run(read_feed_stream(spark, landing_dir).writeStream.foreachBatch(per_batch), checkpoint)
+    _run(read_feed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def airport_movements_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -130,23 +141,33 @@ def airport_movements_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def pending_lookups_stream(
-    spark: SparkSession, landing_dir: str, log: DataFrame, sink_dir: str, checkpoint: str
+    spark: SparkSession,
+    landing_dir: str,
+    log: DataFrame,
+    sink_dir: str,
+    checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Emit once each airport code of the feed that has never been looked up successfully.
 
-    Native streaming operators: a stream-static anti join with the found codes of
-    the log, then ``dropDuplicates`` on the code, whose state store remembers the
-    emitted codes across batches and restarts.  Files arrive one per batch in name
-    order, so the file that first emits a code is its first file.
+    Each batch takes its codes not found in the log, keeps per code the first file
+    (in name order) that carries it, and drops codes emitted by earlier batches.
+    The emitted codes are bounded by the number of airports.
     """
     found = log.where((F.col("status") == STATUS_OK) & F.col("icao").isNotNull()).select("icao").distinct()
-    recs = records_of(read_feed_stream(spark, landing_dir))
-    codes = recs.select(
-        F.explode(F.array("icao_aerodromo_origem", "icao_aerodromo_destino")).alias("icao"),
-        F.col("source_file").alias("first_file"),
-    ).where(F.col("icao").isNotNull())
-    pending = codes.join(found, "icao", "left_anti").dropDuplicates(["icao"])
-    _run(pending.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        recs = records_of(unique_lines(batch))
+        codes = recs.select(
+            F.explode(F.array("icao_aerodromo_origem", "icao_aerodromo_destino")).alias("icao"), "source_file"
+        ).where(F.col("icao").isNotNull())
+        first = codes.join(found, "icao", "left_anti").groupBy("icao").agg(F.min("source_file").alias("first_file"))
+        earlier = _earlier_batches(spark, sink_dir, batch_id)
+        if earlier is not None:
+            first = first.join(earlier.select("icao"), "icao", "left_anti")
+        _write_batch(first, sink_dir, batch_id)
+
+    _run(read_feed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(per_batch), checkpoint)
 
 
 # ---------------------------------------------------------------- first delivery per flight
@@ -155,7 +176,9 @@ def pending_lookups_stream(
 FEED_FLIGHT_KEY = ("icao_empresa_aerea", "numero_voo", "icao_aerodromo_origem", "partida_prevista")
 
 
-def feed_dedup_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str) -> None:
+def feed_dedup_stream(
+    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Keep each flight's first delivery: the first record by (file, line, item) per key."""
     cols = ["source_file", "line_no", "item", *feedlib.FLIGHT_COLUMNS]
 
@@ -172,19 +195,23 @@ def feed_dedup_stream(spark: SparkSession, landing_dir: str, sink_dir: str, chec
             first = first.join(earlier.select(*FEED_FLIGHT_KEY), list(FEED_FLIGHT_KEY), "left_anti")
         _write_batch(first.select(*cols), sink_dir, batch_id)
 
-    _run(read_feed_stream(spark, landing_dir).writeStream.foreachBatch(per_batch), checkpoint)
+    _run(read_feed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(per_batch), checkpoint)
 
 
 # ---------------------------------------------------------------- running counts
 
 
-def cancellation_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str) -> None:
+def cancellation_counts_stream(
+    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Running records, cancellations and last file per carrier, refreshed after every file.
 
     A native streaming aggregation (its state lives in the checkpoint); each batch
     rewrites the whole, carrier-sized result table.
     """
-    recs = records_of(read_feed_stream(spark, landing_dir)).where(F.col("icao_empresa_aerea").isNotNull())
+    recs = records_of(read_feed_stream(spark, landing_dir, files_per_batch)).where(
+        F.col("icao_empresa_aerea").isNotNull()
+    )
     counts = recs.groupBy(F.col("icao_empresa_aerea").alias("carrier")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("situacao_voo") == "CANCELADO").alias("cancelled"),

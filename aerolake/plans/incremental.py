@@ -268,14 +268,36 @@ SELECT {FEED_FIELDS_SQL}, source_file FROM objs
 def ingest_feed_into(spark: SparkSession, feed: DataFrame, landed_path: str, quarantine_path: str) -> int:
     """Append new feed files to the landed table and their unreadable lines to quarantine.
 
-    Returns the number of rows appended; a repeated run appends nothing.
+    Loaded file names are kept in a manifest beside the table (``<landed>_files``,
+    one row per file), so a run reads those names instead of scanning the file
+    column of the whole landed table; the first run builds the manifest from the
+    table.  The names of the files about to load (a short list) are checked against
+    the landed table with a pushed-down ``IN`` filter, so files landed by a run that
+    died before updating the manifest are recorded, not loaded twice.  Returns the
+    number of rows appended; a repeated run appends nothing.
     """
+    manifest = f"{landed_path.rstrip('/')}_files"
+    loaded = writers.read_parquet_or_none(spark, manifest)
+    if loaded is None:
+        loaded = spark.read.parquet(landed_path).select("source_file").distinct()
+        writers.overwrite_parquet(loaded, manifest)
+        loaded = spark.read.parquet(manifest)
+    candidates = [r[0] for r in feed.select("source_file").distinct().join(loaded, "source_file", "left_anti").collect()]
+    if not candidates:
+        return 0
     landed = spark.read.parquet(landed_path)
-    fresh_files = feed.join(landed.select("source_file").distinct(), "source_file", "left_anti")
-    rows = new_feed_rows(landed, feed).checkpoint(eager=True)
-    bad = feedlib.feed_quarantine(fresh_files)
-    writers.append_parquet(bad, quarantine_path)
+    recovered = [r[0] for r in landed.where(F.col("source_file").isin(candidates)).select("source_file").distinct().collect()]
+    if recovered:
+        writers.append_parquet(spark.createDataFrame([(n,) for n in recovered], "source_file string"), manifest)
+    new_names = sorted(set(candidates) - set(recovered))
+    if not new_names:
+        return 0
+    fresh_files = feed.where(F.col("source_file").isin(new_names))
+    lines = fresh_files.groupBy("source_file", "line_no").agg(F.min("line").alias("line"))
+    rows = feedlib.parse_feed(lines).select(*feedlib.LANDED_COLUMNS).checkpoint(eager=True)
+    writers.append_parquet(feedlib.feed_quarantine(lines), quarantine_path)
     writers.append_parquet(rows, landed_path)
+    writers.append_parquet(spark.createDataFrame([(n,) for n in new_names], "source_file string"), manifest)
     return rows.count()
 
 

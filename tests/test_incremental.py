@@ -122,3 +122,20 @@ def test_registry_ingest_appends_only_new_snapshots(spark, scratch):
     n2 = incremental.ingest_registry_into(spark, registry, path)
     n3 = incremental.ingest_registry_into(spark, registry, path)
     assert n1 + n2 == registry.count() and n3 == 0
+
+
+def test_feed_ingest_recovers_after_a_run_that_died_before_its_manifest(spark, scratch):
+    root = data_root("sf0.001")
+    landed = f"{scratch}/landed"
+    spark.read.parquet(f"{root}/flight_records.parquet").write.parquet(landed)
+    feed = spark.read.parquet(f"{root}/flight_feed.parquet")
+    # Simulate a run that appended one new file's rows but died before recording it.
+    fresh = incremental.incremental_flight_ingest(spark, root)
+    first_file = fresh.agg(F.min("source_file")).first()[0]
+    incremental.ingest_feed_into(spark, feed.limit(0), landed, f"{scratch}/quarantine")  # builds the manifest
+    fresh.where(F.col("source_file") == first_file).write.mode("append").parquet(landed)
+    before = spark.read.parquet(landed).count()
+    added = incremental.ingest_feed_into(spark, feed, landed, f"{scratch}/quarantine")
+    assert added == fresh.where(F.col("source_file") != first_file).count()
+    assert spark.read.parquet(landed).count() == before + added
+    assert incremental.ingest_feed_into(spark, feed, landed, f"{scratch}/quarantine") == 0

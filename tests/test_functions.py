@@ -106,3 +106,25 @@ def test_feed_line_kinds_and_fields(spark):
                    (6, 0, None, None, None)]
     bad = {(r["line_no"], r["reason"]) for r in feedlib.feed_quarantine(feed).collect()}
     assert bad == {(7, "not_object"), (8, "not_object"), (9, "not_object"), (10, "not_object"), (11, "not_json")}
+
+
+def test_flight_header_names_match_a_direct_scan_of_the_feed(spark):
+    import json
+
+    from aerolake.plans import silver
+    from tests.conftest import data_root
+
+    root = data_root("odd")
+    keys = set()
+    for (line,) in spark.read.parquet(f"{root}/flight_feed.parquet").select("line").collect():
+        try:
+            value = json.loads(line)
+        except ValueError:
+            continue
+        objs = [value] if isinstance(value, dict) else value if isinstance(value, list) else []
+        if all(isinstance(o, dict) for o in objs):
+            for o in objs:
+                keys.update(o)
+    expected = {(k, headers.camel_header(k)) for k in keys}
+    got = {(r["raw_name"], r["clean_name"]) for r in silver.flight_header_names(spark, root).collect()}
+    assert got == expected

@@ -48,3 +48,29 @@ def test_airport_pagerank_sums_to_one(spark):
     ranks = network.airport_pagerank(spark, data_root("sf0.001"))
     total, smallest = ranks.agg(F.sum("rank"), F.min("rank")).first()
     assert abs(total - 1) < 1e-9 and smallest > 0
+
+
+def test_airport_pagerank_matches_dense_iteration_on_landed_flights(spark):
+    root = data_root("sf0.001")
+    from aerolake.plans import duckdb_sql as q
+    from tests.compare import duck_connection
+
+    links = duck_connection(root).sql(
+        f"WITH {q.FLIGHTS_TS_CTE} SELECT icao_aerodromo_origem, icao_aerodromo_destino, count(*) FROM ft "
+        "WHERE icao_aerodromo_origem IS NOT NULL AND icao_aerodromo_destino IS NOT NULL AND ad IS NOT NULL "
+        "AND icao_aerodromo_origem <> icao_aerodromo_destino GROUP BY 1, 2"
+    ).fetchall()
+    nodes = sorted({x for o, d, _ in links for x in (o, d)})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for o, d, w in links:
+        m[idx[d], idx[o]] += w
+    out = m.sum(axis=0)
+    p = m / np.where(out > 0, out, 1)
+    r = np.full(n, 1 / n)
+    for _ in range(3000):
+        r = 0.15 / n + 0.85 * (p @ r + r[out == 0].sum() / n)
+    got = {row["icao"]: row["rank"] for row in network.airport_pagerank(spark, root).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in nodes) < 1e-6

@@ -45,11 +45,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
             .join(moved.alias("p"), F.col("m.label") == F.col("p.id"), "left")
             .select(F.col("m.id").alias("id"), F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"))
         )
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        # Carry the previous label along, so the convergence test reads the checkpoint only.
+        jumped = _cut(jumped.join(labels.withColumnRenamed("label", "old"), "id"))
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
@@ -59,7 +58,9 @@ def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
     """Least number of directed edges from ``source`` to each reachable node.
 
     ``edges``: columns ``src``, ``dst``.  Returns ``id``, ``hops`` (0 for the source).
-    The frontier grows one hop per round until it is empty.
+    The frontier grows one hop per round until it is empty; each frontier is
+    checkpointed, and the visited set (a union of checkpointed frontiers) every
+    eight rounds.
     """
     spark = edges.sparkSession
     links = _cut(edges.select("src", "dst").distinct())
@@ -76,7 +77,9 @@ def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
         frontier = _cut(reached)
         if frontier.limit(1).count() == 0:
             break
-        visited = _cut(visited.unionByName(frontier))
+        visited = visited.unionByName(frontier)
+        if depth % 8 == 0:
+            visited = _cut(visited)
     return visited
 
 
@@ -96,9 +99,9 @@ def pagerank(
     scaled to sum 1 (Del Corso, Gulli and Romani, 2005).  Each round of that
     iteration reads the previous values once, so rounds stay lazy; every
     ``check_every`` rounds the values are checkpointed (bounding plan and recovery
-    path) and the relative change since the last checkpoint is measured.  The
-    error left is at most d/(1-d) times a round's change, and a round changes less
-    than a block of rounds, so iteration stops once that bound is below ``rel_tol``.
+    path) and the relative change c over that block of B rounds is measured.  As
+    rounds contract by d, the error left is at most c * d^B / (1 - d^B), and
+    iteration stops once that is below ``rel_tol``.
     """
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -140,7 +143,8 @@ def pagerank(
             .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))
             .first()[0]
         )
-        if change is not None and change * damping / (1.0 - damping) < rel_tol:
+        tail = damping**check_every / (1.0 - damping**check_every)
+        if change is not None and change * tail < rel_tol:
             break
     total = x.agg(F.sum("x")).scalar()
     return x.select("id", (F.col("x") / total).alias("rank"))

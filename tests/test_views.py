@@ -20,3 +20,16 @@ def test_landed_tables_and_report_views_answer_sql(spark):
         "JOIN melhores_rotas r ON r.legal_name = a.legal_name"
     )
     assert joined.count() >= 0
+
+
+def test_gold_views_in_spark_sql_equal_the_dataframe_jobs(spark):
+    from aerolake.plans import gold_sql
+    from tests.compare import assert_same_rows
+
+    for scale in ("sf0.001", "odd"):
+        root = data_root(scale)
+        expected_routes = reports.top_route_per_airline(spark, root).toPandas()
+        expected_airports = reports.top_airline_per_airport(spark, root).toPandas()
+        gold_sql.publish_gold_views(spark, root)
+        assert_same_rows(spark.table("melhores_rotas"), expected_routes)
+        assert_same_rows(spark.table("melhores_companhias_aereas"), expected_airports)

@@ -44,8 +44,10 @@ def reply_status(body) -> Column:
     """'ok', 'not_found' or 'failed' for a reply body (NULL body: failed)."""
     body = F.col(body) if isinstance(body, str) else body
     keys = F.json_object_keys(body)
+    # An object must also end the body: text after it makes the body invalid JSON.
+    closed = F.regexp_extract(body, r"(\S)\s*$", 1) == "}"
     return (
-        F.when(keys.isNull(), F.lit(STATUS_FAILED))
+        F.when(keys.isNull() | ~closed, F.lit(STATUS_FAILED))
         .when(F.array_contains(keys, "error"), F.lit(STATUS_NOT_FOUND))
         .otherwise(F.lit(STATUS_OK))
     )

@@ -24,12 +24,12 @@ _AIRLINES = """airlines AS (
   FROM (SELECT get(split(icao_iata, ' ', -1), 0) AS code, razao_social FROM airline_registry)
   WHERE code IS NOT NULL GROUP BY code)"""
 
-_KNOWN = """known AS (
+_KNOWN = r"""known AS (
   SELECT icao_param AS icao, r.name, concat(r.county, ' / ', r.country_iso) AS region
   FROM (SELECT icao_param, from_json(body, 'name string, county string, country_iso string') AS r,
-               json_object_keys(body) AS k
+               json_object_keys(body) AS k, regexp_extract(body, '(\S)\s*$', 1) AS last_char
         FROM airport_service)
-  WHERE k IS NOT NULL AND NOT array_contains(k, 'error'))"""
+  WHERE k IS NOT NULL AND last_char = '}' AND NOT array_contains(k, 'error'))"""
 
 ROUTES_VIEW_SQL = f"""
 CREATE OR REPLACE TEMP VIEW melhores_rotas AS

@@ -53,11 +53,18 @@ def _is_object(v: Column) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``kind`` and ``objects`` (array of variant objects, NULL when unreadable)."""
     first = F.regexp_extract(F.col(line_col), r"^\s*(\S)", 1)
-    parsed = lines.withColumns({"_v": F.try_parse_json(F.col(line_col)), "_first": first})
+    last = F.regexp_extract(F.col(line_col), r"(\S)\s*$", 1)
+    parsed = lines.withColumns({"_v": F.try_parse_json(F.col(line_col)), "_first": first, "_last": last})
     elems = F.try_variant_get(F.col("_v"), "$", "array<variant>")
+    # The parser stops after the first complete value, so text after it (a line
+    # such as '{"a": 1} junk') is caught by requiring the value to end the line.
+    closed = ((F.col("_first") == "{") & (F.col("_last") == "}")) | (
+        (F.col("_first") == "[") & (F.col("_last") == "]")
+    )
     kind = (
         F.when(F.col("_first") == "", F.lit(KIND_BLANK))
         .when(F.col("_v").isNull(), F.lit(KIND_NOT_JSON))
+        .when(F.col("_first").isin("{", "[") & ~closed, F.lit(KIND_NOT_JSON))
         .when(F.col("_first") == "{", F.lit(KIND_OBJECT))
         .when((F.col("_first") == "[") & F.forall(elems, _is_object), F.lit(KIND_ARRAY))
         .otherwise(F.lit(KIND_NOT_OBJECT))
@@ -67,7 +74,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(F.col("kind") == KIND_OBJECT, F.array(F.col("_v")))
         .when(F.col("kind") == KIND_ARRAY, elems)
     )
-    return parsed.withColumn("objects", objects).drop("_v", "_first")
+    return parsed.withColumn("objects", objects).drop("_v", "_first", "_last")
 
 
 def flight_field(obj: Column, key: str) -> Column:

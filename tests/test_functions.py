@@ -59,9 +59,10 @@ def test_code_pair_split(spark, pair, icao, iata):
 def test_reply_status(spark):
     # Reply bodies made up for the test.
     bodies = ['{"icao": "SBAA", "name": "Aero A"}', '{"error": null}', '{"error": {"text": "x"}}',
-              "<html><body>502</body></html>", "", "[]", "Service Unavailable", "null", '{"a": 1', None]
+              "<html><body>502</body></html>", "", "[]", "Service Unavailable", "null", '{"a": 1', None,
+              '{"icao": "SBAA"} trailing text', ' {"icao": "SBAA"}\n']
     got = _one_col(spark, bodies, reply_status)
-    assert got == ["ok", "not_found", "not_found"] + ["failed"] * 7
+    assert got == ["ok", "not_found", "not_found"] + ["failed"] * 8 + ["ok"]
 
 
 @pytest.mark.parametrize(
@@ -95,17 +96,19 @@ def test_feed_line_kinds_and_fields(spark):
         '{"ICAOEmpresaAérea": "AAA", "NúmeroVoo": 1234, "Observação": "long text"}',
         '[{"ICAOEmpresaAérea": "BBB"}, {"ICAOEmpresaAérea": "C\\u00c7C", "SituaçãoVoo": null}]',
         "", "   ", "[]", "{}", "null", "5", '"text"', '[{"ICAOEmpresaAérea": "DDD"}, 5]', '{"ICAOEmpresaAérea": "E',
+        '{"ICAOEmpresaAérea": "FFF"} trailing text', '[{"ICAOEmpresaAérea": "GGG"}] x',
     ]
     feed = spark.createDataFrame([("f.json", i + 1, x) for i, x in enumerate(lines)], "source_file string, line_no bigint, line string")
     kinds = [r["kind"] for r in feedlib.classify_lines(feed).orderBy("line_no").collect()]
     assert kinds == ["object", "array", "blank", "blank", "array", "object", "not_object", "not_object",
-                     "not_object", "not_object", "not_json"]
+                     "not_object", "not_object", "not_json", "not_json", "not_json"]
     rows = feedlib.parse_feed(feed).orderBy("line_no", "item").collect()
     got = [(r["line_no"], r["item"], r["icao_empresa_aerea"], r["numero_voo"], r["situacao_voo"]) for r in rows]
     assert got == [(1, 0, "AAA", "1234", None), (2, 0, "BBB", None, None), (2, 1, "CÇC", None, None),
                    (6, 0, None, None, None)]
     bad = {(r["line_no"], r["reason"]) for r in feedlib.feed_quarantine(feed).collect()}
-    assert bad == {(7, "not_object"), (8, "not_object"), (9, "not_object"), (10, "not_object"), (11, "not_json")}
+    assert bad == {(7, "not_object"), (8, "not_object"), (9, "not_object"), (10, "not_object"), (11, "not_json"),
+                   (12, "not_json"), (13, "not_json")}
 
 
 def test_flight_header_names_match_a_direct_scan_of_the_feed(spark):

@@ -27,7 +27,7 @@ _AIRLINES = """airlines AS (
 _KNOWN = r"""known AS (
   SELECT icao_param AS icao, r.name, concat(r.county, ' / ', r.country_iso) AS region
   FROM (SELECT icao_param, from_json(body, 'name string, county string, country_iso string') AS r,
-               json_object_keys(body) AS k, regexp_extract(body, '(\S)\s*$', 1) AS last_char
+               json_object_keys(body) AS k, regexp_extract(body, '(\\S)\\s*$', 1) AS last_char
         FROM airport_service)
   WHERE k IS NOT NULL AND last_char = '}' AND NOT array_contains(k, 'error'))"""
 

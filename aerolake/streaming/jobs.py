@@ -176,26 +176,40 @@ def pending_lookups_stream(
 FEED_FLIGHT_KEY = ("icao_empresa_aerea", "numero_voo", "icao_aerodromo_origem", "partida_prevista")
 
 
+def _first_delivery(key, groups, state):
+    """Emit a flight key's first record (by file, line, item) unless the key was seen."""
+    import pandas as pd
+
+    if state.exists:
+        for _ in groups:
+            pass
+        return
+    rows = pd.concat(list(groups), ignore_index=True)
+    state.update((True,))
+    yield rows.sort_values(["source_file", "line_no", "item"], kind="stable").head(1)
+
+
 def feed_dedup_stream(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    """Keep each flight's first delivery: the first record by (file, line, item) per key."""
-    cols = ["source_file", "line_no", "item", *feedlib.FLIGHT_COLUMNS]
+    """Keep each flight's first delivery: the first record by (file, line, item) per key.
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = records_of(unique_lines(batch))
-        for k in FEED_FLIGHT_KEY:
-            recs = recs.where(F.col(k).isNotNull())
-        rest = [c for c in cols if c not in FEED_FLIGHT_KEY]
-        first = recs.groupBy(*FEED_FLIGHT_KEY).agg(F.min(F.struct(*rest)).alias("r")).select(
-            *FEED_FLIGHT_KEY, *[F.col(f"r.{c}").alias(c) for c in rest]
-        )
-        earlier = _earlier_batches(spark, sink_dir, batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select(*FEED_FLIGHT_KEY), list(FEED_FLIGHT_KEY), "left_anti")
-        _write_batch(first.select(*cols), sink_dir, batch_id)
-
-    _run(read_feed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(per_batch), checkpoint)
+    The keys already emitted live in Spark's state store (checkpointed with the
+    query), so a batch only touches the state of its own keys; within a batch the
+    rows of a key are ordered by file, line and item and the first is kept.  Files
+    arrive in name order, so the first batch holding a key holds its first record.
+    """
+    cols = ["source_file", "line_no", "item", *feedlib.FLIGHT_COLUMNS]
+    recs = records_of(read_feed_stream(spark, landing_dir, files_per_batch)).select(*cols)
+    for k in FEED_FLIGHT_KEY:
+        recs = recs.where(F.col(k).isNotNull())
+    schema = ", ".join(
+        ["source_file string", "line_no bigint", "item int"] + [f"{c} string" for c in feedlib.FLIGHT_COLUMNS]
+    )
+    first = recs.groupBy(*FEED_FLIGHT_KEY).applyInPandasWithState(
+        _first_delivery, schema, "seen boolean", "append", "NoTimeout"
+    )
+    _run(first.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
 
 
 # ---------------------------------------------------------------- running counts

@@ -176,40 +176,38 @@ def pending_lookups_stream(
 FEED_FLIGHT_KEY = ("icao_empresa_aerea", "numero_voo", "icao_aerodromo_origem", "partida_prevista")
 
 
-def _first_delivery(key, groups, state):
-    """Emit a flight key's first record (by file, line, item) unless the key was seen."""
-    import pandas as pd
-
-    if state.exists:
-        for _ in groups:
-            pass
-        return
-    rows = pd.concat(list(groups), ignore_index=True)
-    state.update((True,))
-    yield rows.sort_values(["source_file", "line_no", "item"], kind="stable").head(1)
-
-
 def feed_dedup_stream(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Keep each flight's first delivery: the first record by (file, line, item) per key.
 
-    The keys already emitted live in Spark's state store (checkpointed with the
-    query), so a batch only touches the state of its own keys; within a batch the
-    rows of a key are ordered by file, line and item and the first is kept.  Files
-    arrive in name order, so the first batch holding a key holds its first record.
+    A native streaming aggregation keeps, per flight key, the smallest record by
+    (file, line, item) in Spark's state store, so a batch only touches the state
+    of its own keys.  In update mode every key of a batch comes out again; files
+    arrive in name order, so a key is new exactly when its first record's file is
+    later than every file of the earlier batches, whose greatest name each batch
+    stores as its mark (``_marks``, one row per batch).
     """
-    cols = ["source_file", "line_no", "item", *feedlib.FLIGHT_COLUMNS]
-    recs = records_of(read_feed_stream(spark, landing_dir, files_per_batch)).select(*cols)
+    rest = ["source_file", "line_no", "item", *[c for c in feedlib.FLIGHT_COLUMNS if c not in FEED_FLIGHT_KEY]]
+    recs = records_of(read_feed_stream(spark, landing_dir, files_per_batch))
     for k in FEED_FLIGHT_KEY:
         recs = recs.where(F.col(k).isNotNull())
-    schema = ", ".join(
-        ["source_file string", "line_no bigint", "item int"] + [f"{c} string" for c in feedlib.FLIGHT_COLUMNS]
-    )
-    first = recs.groupBy(*FEED_FLIGHT_KEY).applyInPandasWithState(
-        _first_delivery, schema, "seen boolean", "append", "NoTimeout"
+    firsts = recs.groupBy(*FEED_FLIGHT_KEY).agg(
+        F.min(F.struct(*rest)).alias("first"), F.max("source_file").alias("last_file")
     )
-    _run(first.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
+    cols = ["source_file", "line_no", "item", *feedlib.FLIGHT_COLUMNS]
+    marks = f"{sink_dir}/_marks"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = _earlier_batches(spark, marks, batch_id)
+        rows = batch.select(*FEED_FLIGHT_KEY, "first.*", "last_file")
+        if earlier is not None:
+            before = earlier.agg(F.max("last_file")).scalar()
+            rows = rows.where(before.isNull() | (F.col("source_file") > before))
+        _write_batch(rows.select(*cols), sink_dir, batch_id)
+        _write_batch(batch.agg(F.max("last_file").alias("last_file")), marks, batch_id)
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
 
 
 # ---------------------------------------------------------------- running counts

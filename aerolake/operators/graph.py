@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from aerolake.session import checkpoint_dir
 
 
+# Links per partition in the PageRank rounds.
+LINKS_PER_PARTITION = 50_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -106,13 +110,14 @@ def pagerank(
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    # Links, nodes and values are all hash-partitioned with the session's shuffle
-    # partition count, and both joins of a round are shuffled hash joins: no side
-    # is broadcast, so the values may grow with the network.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _cut(
-        w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).repartition(parts, "src")
-    )
+    # Links, nodes and values are hash-partitioned into one partition per
+    # LINKS_PER_PARTITION links (at most the session's shuffle partitions), and
+    # both joins of a round are shuffled hash joins: nothing is broadcast, and a
+    # small network does not pay for many near-empty tasks in each of its rounds.
+    links = _cut(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(cap, -(-links.count() // LINKS_PER_PARTITION)))
+    links = _cut(links.repartition(parts, "src"))
     nodes = _cut(
         w.select(F.col("src").alias("id"))
         .unionByName(w.select(F.col("dst").alias("id")))

@@ -1,10 +1,11 @@
 """Streaming jobs over the flight feed.
 
 Every job writes its sink so that a micro-batch run twice (after a failure between
-the write and the checkpoint commit) leaves the same result: foreachBatch sinks
-write their batch under ``batch_id=<n>`` with dynamic partition overwrite, and
-native sinks rely on Spark's exactly-once file sink and state store.  All queries
-use a checkpoint folder given by the caller.
+the write and the checkpoint commit) leaves the same result: batches are written
+under ``batch_id=<n>`` with dynamic partition overwrite (or, for a small result
+table, by replacing it whole), and per-key state -- running counts, each flight's
+first record -- lives in Spark's state store, checkpointed with the query in the
+folder given by the caller.
 """
 
 from __future__ import annotations

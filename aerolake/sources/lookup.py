@@ -1,6 +1,6 @@
 """Airport lookups: one request per distinct code, spread over the cluster.
 
-Two sources of replies share one contract -- a DataFrame of codes in, a DataFrame
+Two sources of replies share one interface -- a DataFrame of codes in, a DataFrame
 ``(icao_param, http_status, body)`` out, one row per answered code:
 
 * :func:`stored_replies` answers from replies stored earlier (a table of the

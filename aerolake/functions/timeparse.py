@@ -57,9 +57,31 @@ def day_first_date(c) -> Column:
     return F.when(c.rlike(DAY_FIRST_DATE_SHAPE), F.try_to_date(c, "dd/MM/yyyy"))
 
 
+def epoch_seconds(ts) -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``.
+
+    Built from the date and clock fields, so no session time zone (and no
+    daylight-saving gap) takes part: Spark's timestamp arithmetic on
+    ``timestamp_ntz`` goes through the session zone.
+    """
+    ts = _col(ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.second(ts)
+    )
+
+
 def minutes_between(start, end) -> Column:
-    """Minutes from ``start`` to ``end`` (both ``timestamp_ntz``) as a double."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("double") / F.lit(60.0)
+    """Minutes from ``start`` to ``end`` (both ``timestamp_ntz``) as a double, wall clock."""
+    return (epoch_seconds(end) - epoch_seconds(start)).cast("double") / F.lit(60.0)
+
+
+def hour_start(ts) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, as ``timestamp_ntz``."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def month_text(ts) -> Column:

@@ -7,19 +7,14 @@ number of airport pairs, never over individual flights.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.timeparse import flight_time
+from aerolake.functions.timeparse import epoch_seconds, flight_time
 from aerolake.operators import graph
 from aerolake.plans import duckdb_sql as q
 from aerolake.sources import tables
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
 def _operated_links(spark, root: str) -> DataFrame:
     """(o, d, w): operated flight records per directed airport pair (non-null codes)."""
     f = tables.flight_records(spark, root).where(
@@ -93,12 +88,6 @@ def airport_pagerank(spark, root: str) -> DataFrame:
     return ranks.select(F.col("id").alias("icao"), "rank")
 
 
-def _epoch_seconds(ts) -> F.Column:
-    """Seconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz`` (no zone shift)."""
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("SECOND", epoch, ts)
-
-
 def two_leg_connections(spark, root: str, min_min: int = 45, max_min: int = 240) -> DataFrame:
     """Same-carrier two-leg connections through each transfer airport within a time window.
 
@@ -118,8 +107,8 @@ def two_leg_connections(spark, root: str, min_min: int = 45, max_min: int = 240)
         F.col("icao_empresa_aerea").alias("carrier"),
         F.col("icao_aerodromo_origem").alias("o"),
         F.col("icao_aerodromo_destino").alias("d"),
-        _epoch_seconds(flight_time("partida_real")).alias("dep_s"),
-        _epoch_seconds(flight_time("chegada_real")).alias("arr_s"),
+        epoch_seconds(flight_time("partida_real")).alias("dep_s"),
+        epoch_seconds(flight_time("chegada_real")).alias("arr_s"),
     ).where(F.col("dep_s").isNotNull() & F.col("arr_s").isNotNull())
     lo, hi = min_min * 60, max_min * 60
     arriving = legs.groupBy("carrier", F.col("o").alias("origin"), F.col("d").alias("via"), "arr_s").agg(

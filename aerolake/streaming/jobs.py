@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.replies import STATUS_OK
-from aerolake.functions.timeparse import flight_time
+from aerolake.functions.timeparse import flight_time, hour_start
 from aerolake.sources import feed as feedlib
 from aerolake.sources import writers
 from aerolake.streaming.feed_stream import read_feed_stream, records_of, unique_lines
@@ -121,7 +121,7 @@ def airport_movements_stream(
         prior = earlier.agg(F.max("max_event")).scalar() if earlier is not None else F.lit(None).cast("timestamp_ntz")
         per_file = per_file.select("source_file", (F.greatest(before, prior) - delay).alias("mark"))
         kept = recs.join(per_file, "source_file").where(F.col("mark").isNull() | (F.col("t") >= F.col("mark")))
-        counts = kept.groupBy("airport", F.date_trunc("hour", "t").alias("window_start")).agg(
+        counts = kept.groupBy("airport", hour_start("t").alias("window_start")).agg(
             F.count(F.lit(1)).alias("departures")
         )
         _write_batch(counts, sink_dir, batch_id)

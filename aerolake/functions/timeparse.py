@@ -84,9 +84,15 @@ def hour_start(ts) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def month_text(ts) -> Column:
-    """``yyyy-MM`` of a timestamp."""
-    return F.date_format(_col(ts), "yyyy-MM")
+def month_text(ts, sep: str = "-") -> Column:
+    """``yyyy-MM`` (or ``yyyyMM`` with ``sep=""``) of a ``timestamp_ntz``, from its fields.
+
+    ``date_format`` would route ``timestamp_ntz`` through the session zone.
+    """
+    ts = _col(ts)
+    return F.concat(
+        F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit(sep), F.lpad(F.month(ts).cast("string"), 2, "0")
+    )
 
 
 def period_text(ts) -> Column:

@@ -624,7 +624,7 @@ def late_arriving_records(spark, root: str) -> DataFrame:
     """Records delivered in a file of a later month than their scheduled departure."""
     f = _flights(spark, root).where(F.col("sd").isNotNull())
     file_month = F.regexp_extract("source_file", r"VRA_([0-9]{6})_", 1)
-    per = f.groupBy("source_file", file_month.alias("file_month"), F.date_format("sd", "yyyyMM").alias("sched_month")).agg(
+    per = f.groupBy("source_file", file_month.alias("file_month"), month_text("sd", "").alias("sched_month")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     return per.where((F.col("file_month") != "") & (F.col("sched_month") < F.col("file_month"))).select(

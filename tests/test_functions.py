@@ -134,16 +134,17 @@ def test_flight_header_names_match_a_direct_scan_of_the_feed(spark):
 
 
 def test_time_arithmetic_ignores_a_dst_session_zone(spark):
-    from aerolake.functions.timeparse import epoch_seconds, hour_start, minutes_between
+    from aerolake.functions.timeparse import epoch_seconds, hour_start, minutes_between, month_text
 
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
         df = spark.createDataFrame([("2018-11-03 23:50:00", "2018-11-04 00:30:00")], "a string, b string")
         a, b = flight_time("a"), flight_time("b")
-        row = df.select(minutes_between(a, b), hour_start(b), epoch_seconds(b)).first()
+        row = df.select(minutes_between(a, b), hour_start(b), epoch_seconds(b), month_text(b, "")).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row[0] == 40.0
     assert row[1] == dt.datetime(2018, 11, 4, 0, 0)
     assert row[2] == int((dt.datetime(2018, 11, 4, 0, 30) - dt.datetime(1970, 1, 1)).total_seconds())
+    assert row[3] == "201811"

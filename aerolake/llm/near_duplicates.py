@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.words import shingle_sets, slices, split_words
+from aerolake.llm.words import mix, shingle_sets, slices, split_words
 from aerolake.operators.graph import connected_components
 from aerolake.session import checkpoint_dir
 from aerolake.sources.tables import read_table
@@ -58,7 +58,8 @@ def _fragments(size: int, count: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Of one fragment: each document's shingles, and how many of them another one has too."""
+    """Of one fragment: each document's shingles, how many of them another one has too, and two
+    exclusive-or sums over hashes of them, which summed up over fragments identify the set."""
     join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     ids, sizes, keys = join("ids", np.int64), join("sizes", np.int32), join("keys", np.uint32)
     order = np.argsort(keys)
@@ -68,29 +69,36 @@ def _shared(table: pa.Table) -> pa.Table:
     shared[order[:-1][same]] = 1
     total = np.r_[0, np.cumsum(shared)]
     ends = np.cumsum(sizes)
-    return pa.table({"doc_id": ids, "n": sizes.astype(np.int64), "shared": total[ends] - total[ends - sizes]})
+    code = mix(keys.astype(np.uint64) + (np.uint64(table["fragment"][0].as_py() + 1) << np.uint64(32)))
+    marks = [np.bitwise_xor.reduceat(x, ends - sizes).view(np.int64) for x in (code, mix(code + np.uint64(1)))]
+    columns = ids, sizes.astype(np.int64), total[ends] - total[ends - sizes], *marks
+    return pa.table(dict(zip(("doc_id", "n", "shared", "mark", "mark2"), columns)))
 
 
 def _sets(size: int):
-    """Task function: (doc_id, signature, sketch, shingles) of (doc_id, text) rows.
+    """Task function: (id, n, sketch, pieces) of (doc_id, text) rows.
 
-    A sketch has ``SKETCH_BITS`` bits, each telling whether an odd number of the set's
-    shingles falls on it.  Two sets differ in at least as many shingles as their sketches in
-    bits, which rules most unlinked pairs out without reading the sets.
+    Pieces are the set's shingles, cut into ``PAIR_FRAGMENTS`` by hash.  A sketch has
+    ``SKETCH_BITS`` bits, each telling whether an odd number of the shingles falls on it.  Two
+    sets differ in at least as many shingles as their sketches in bits, which rules most
+    unlinked pairs out without reading the sets.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, n = shingle_sets(split_words(batch["text"]), size)
-            ends = np.r_[0, np.cumsum(n)].astype(np.int32)
-            signature = [xxhash.xxh3_128_digest(shingles[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))
-            place = np.repeat(np.arange(len(n)), n) * SKETCH_BITS + (shingles >> np.uint64(8)).astype(np.int64) % SKETCH_BITS
+            owner = np.repeat(np.arange(len(n)), n)
+            place = owner * SKETCH_BITS + (shingles >> np.uint64(8)).astype(np.int64) % SKETCH_BITS
             odd = np.packbits(np.bincount(place, minlength=len(n) * SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
             sketches = pa.FixedSizeListArray.from_arrays(pa.array(odd), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
+            # The top bits give the piece, and sorted shingles are in that order already.
+            piece = owner * PAIR_FRAGMENTS + (shingles >> np.uint64(62)).astype(np.int64)
+            ends = np.searchsorted(piece, np.arange(len(n) * PAIR_FRAGMENTS + 1)).astype(np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))
+            outer = pa.array(np.arange(len(n) + 1, dtype=np.int32) * PAIR_FRAGMENTS)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(signature, pa.binary()), sketches, lists],
-                names=["doc_id", "signature", "sketch", "shingles"],
+                [batch["doc_id"], pa.array(n.astype(np.int64)), sketches, pa.ListArray.from_arrays(outer, pieces)],
+                names=["id", "n", "sketch", "pieces"],
             )
 
     return run
@@ -117,39 +125,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
        connected already.  A large group of near copies is never expanded into its pairs.
 
     Null and empty texts have no shingles and no links.  Rows without an id are left out,
-    repeated ids give one row each with the same component, and an empty table gives none.
+    a repeated id has a row each time but counts as one document with the least of its texts,
+    and an empty table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").where("doc_id is not null")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows, docs = docs, docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    else:
+        rows = docs
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 << max(0, int(total // FRAGMENT_BYTES)).bit_length()
     counted = (
         docs.mapInArrow(_fragments(shingle_words, fragments), "fragment int, ids binary, sizes binary, keys binary")
         .groupBy("fragment")
-        .applyInArrow(_shared, "doc_id bigint, n bigint, shared bigint")
+        .applyInArrow(_shared, "doc_id bigint, n bigint, shared bigint, mark bigint, mark2 bigint")
         .groupBy("doc_id")
-        .agg(F.sum("n").alias("n"), F.sum("shared").alias("shared"))
-        .checkpoint()
-    )
-    linkable = counted.where(F.col("shared") >= _least_overlap()).select("doc_id")
-    sets = docs.join(linkable, "doc_id").mapInArrow(
-        _sets(shingle_words), "doc_id bigint, signature binary, sketch array<bigint>, shingles array<bigint>"
-    )
-    sets = sets.checkpoint()
-    copies = sets.groupBy("signature").agg(F.min("doc_id").alias("set_id"))
-    sets_of = sets.select("doc_id", "signature").distinct().join(copies, "signature").select("doc_id", "set_id").checkpoint()
-    distinct = (
-        sets.join(sets_of.where("doc_id = set_id").select("doc_id"), "doc_id")
-        .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("id"), F.size("shingles").cast("long").alias("n"), "sketch", "shingles")
+        .agg(*(F.sum(c).alias(c) for c in ("n", "shared")), *(F.bit_xor(c).alias(c) for c in ("mark", "mark2")))
         .checkpoint()
     )
-    groups = _components(distinct)
+    mark = ["n", "mark", "mark2"]
+    linkable = counted.where(F.col("shared") >= _least_overlap()).select("doc_id", *mark)
+    sets_of = linkable.join(linkable.groupBy(*mark).agg(F.min("doc_id").alias("set_id")), mark).select("doc_id", "set_id")
+    sets_of = sets_of.checkpoint()
+    sets = docs.join(sets_of.where("doc_id = set_id").select("doc_id"), "doc_id")
+    # Kept by id, so that each comparison moves only its pairs.
+    sets = sets.mapInArrow(_sets(shingle_words), "id bigint, n bigint, sketch array<bigint>, pieces array<array<bigint>>")
+    sets = sets.checkpoint().repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+    groups = _components(sets)
+    sets.unpersist()
     component = sets_of.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "doc_id", F.coalesce("component", "set_id").alias("component")
     )
     return (
-        docs.select("doc_id")
+        rows.select("doc_id")
         .join(counted.select("doc_id", "n"), "doc_id", "left")
         .join(component, "doc_id", "left")
         .select(
@@ -167,7 +176,7 @@ def _postings(sets: DataFrame) -> DataFrame:
     n - least overlap + 1 shingles of each.  Shingles of one set alone come before all others
     in that order and are left out; the rest starts that much earlier.
     """
-    entries = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    entries = sets.select("id", "n", F.explode(F.flatten("pieces")).alias("shingle"))
     shared = entries.withColumn("frequency", F.count("*").over(Window.partitionBy("shingle"))).where("frequency > 1")
     own = Window.partitionBy("id")
     first = (
@@ -182,18 +191,12 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame) -> DataFrame:
     """``id`` and ``component`` of every set that meets another one in a posting list."""
-
-    def piece(fragment: int):
-        return F.filter("shingles", lambda x: F.pmod(x, F.lit(PAIR_FRAGMENTS)) == fragment)
-
-    pieces = sets.select("id", F.posexplode(F.array(*map(piece, range(PAIR_FRAGMENTS)))).alias("fragment", "piece"))
-    pieces = pieces.where(F.size("piece") > 0).checkpoint()
     postings = _postings(sets).checkpoint()
     groups = sets.join(postings.select("id").distinct(), "id").select("id", F.col("id").alias("component"), "sketch")
     groups = groups.checkpoint()
     for first, last in ((0, 0), (1, HUBS)):
         hubs = postings.where(F.col("rank").between(first, last))
-        groups = _merge(groups, _links(hubs, postings, groups, pieces))
+        groups = _merge(groups, _links(hubs, postings, groups, sets))
     # Two sets of a list that are still apart are not both in its largest component.  So the
     # others, compared with the whole list, cover every pair that is left.
     placed = postings.join(groups.select("id", "component"), "id")
@@ -206,12 +209,12 @@ def _components(sets: DataFrame) -> DataFrame:
     first, last = 1, HUBS
     while first <= most:
         hubs = others.where(F.col("rank").between(first, last))
-        groups = _merge(groups, _links(hubs, postings, groups, pieces))
+        groups = _merge(groups, _links(hubs, postings, groups, sets))
         first, last = last + 1, last * HUBS
     return groups.drop("sketch")
 
 
-def _links(hubs: DataFrame, postings: DataFrame, groups: DataFrame, pieces: DataFrame) -> DataFrame:
+def _links(hubs: DataFrame, postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Linked pairs ``a``, ``b`` of a hub and a set of the same list in another component."""
     both = F.col("a.n") + F.col("b.n")
     differ = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_BITS // 64))
@@ -227,12 +230,13 @@ def _links(hubs: DataFrame, postings: DataFrame, groups: DataFrame, pieces: Data
         .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), both.alias("both"))
         .distinct()
     )
-    overlap = F.size(F.array_intersect("x.piece", "y.piece"))
+    common = sum(F.size(F.array_intersect(F.col("x.pieces")[i], F.col("y.pieces")[i])) for i in range(PAIR_FRAGMENTS))
     return (
-        pairs.join(pieces.alias("x"), F.col("a") == F.col("x.id"))
-        .join(pieces.alias("y"), (F.col("b") == F.col("y.id")) & (F.col("x.fragment") == F.col("y.fragment")))
-        .groupBy("a", "b", "both")
-        .agg(F.sum(overlap).alias("common"))
+        pairs.join(sets.alias("x"), F.col("a") == F.col("x.id"))
+        .select("a", "b", "both", "x.pieces")
+        .alias("x")
+        .join(sets.alias("y"), F.col("b") == F.col("y.id"))
+        .select("a", "b", "both", common.alias("common"))
         .where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * PERCENT)
         .select("a", "b")
     )

@@ -22,10 +22,11 @@ from aerolake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # least similarity of linked documents
-FRAGMENT_BYTES = 48 << 20  # text whose shingles one fragment of the first pass takes
+FRAGMENT_BYTES = 96 << 20  # text whose shingles one fragment of the first pass takes
 PAIR_FRAGMENTS = 4
 SKETCH_BITS = 512
-HUBS = 8  # factor by which the number of sets compared with a whole list grows per round
+PACKED = np.dtype([("doc_id", "<i8"), ("n", "<u4"), ("shared", "<u4"), ("mark", "<u8")])
+HUBS = 8  # sets of each list that all others are compared with at first
 
 
 def _fragments(size: int, count: int):
@@ -58,8 +59,11 @@ def _fragments(size: int, count: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Of one fragment: each document's shingles, how many of them another one has too, and two
-    exclusive-or sums over hashes of them, which summed up over fragments identify the set."""
+    """Of one fragment: each document's shingles, how many of them another one has too, and an
+    exclusive-or sum over hashes of them, which over all fragments identifies the set.
+
+    Documents are packed into one row for each of ``table``'s parts.
+    """
     join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     ids, sizes, keys = join("ids", np.int64), join("sizes", np.int32), join("keys", np.uint32)
     order = np.argsort(keys)
@@ -70,9 +74,25 @@ def _shared(table: pa.Table) -> pa.Table:
     total = np.r_[0, np.cumsum(shared)]
     ends = np.cumsum(sizes)
     code = mix(keys.astype(np.uint64) + (np.uint64(table["fragment"][0].as_py() + 1) << np.uint64(32)))
-    marks = [np.bitwise_xor.reduceat(x, ends - sizes).view(np.int64) for x in (code, mix(code + np.uint64(1)))]
-    columns = ids, sizes.astype(np.int64), total[ends] - total[ends - sizes], *marks
-    return pa.table(dict(zip(("doc_id", "n", "shared", "mark", "mark2"), columns)))
+    marks = np.bitwise_xor.reduceat(code, ends - sizes)
+    rows = np.zeros(len(ids), PACKED)
+    for name, values in zip(PACKED.names, (ids, sizes, total[ends] - total[ends - sizes], marks)):
+        rows[name] = values
+    parts = table["parts"][0].as_py()
+    part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return pa.table({"part": np.arange(parts), "rows": [rows[part == i].tobytes() for i in range(parts)]})
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Sums over all fragments for the documents of one part."""
+    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), PACKED)
+    rows = rows[np.argsort(rows["doc_id"], kind="stable")]
+    first = np.flatnonzero(np.r_[True, rows["doc_id"][1:] != rows["doc_id"][:-1]][: len(rows)])
+    if not len(rows):
+        return pa.table({name: pa.array([], pa.int64()) for name in PACKED.names})
+    n, shared = (np.add.reduceat(rows[name].astype(np.int64), first) for name in ("n", "shared"))
+    mark = np.bitwise_xor.reduceat(rows["mark"], first).view(np.int64)
+    return pa.table({"doc_id": rows["doc_id"][first], "n": n, "shared": shared, "mark": mark})
 
 
 def _sets(size: int):
@@ -138,13 +158,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     fragments = 1 << max(0, int(total // FRAGMENT_BYTES)).bit_length()
     counted = (
         docs.mapInArrow(_fragments(shingle_words, fragments), "fragment int, ids binary, sizes binary, keys binary")
+        .withColumn("parts", F.lit(fragments))
         .groupBy("fragment")
-        .applyInArrow(_shared, "doc_id bigint, n bigint, shared bigint, mark bigint, mark2 bigint")
-        .groupBy("doc_id")
-        .agg(*(F.sum(c).alias(c) for c in ("n", "shared")), *(F.bit_xor(c).alias(c) for c in ("mark", "mark2")))
+        .applyInArrow(_shared, "part bigint, rows binary")
+        .groupBy("part")
+        .applyInArrow(_totals, "doc_id bigint, n bigint, shared bigint, mark bigint")
         .checkpoint()
     )
-    mark = ["n", "mark", "mark2"]
+    mark = ["n", "mark"]
     linkable = counted.where(F.col("shared") >= _least_overlap()).select("doc_id", *mark)
     sets_of = linkable.join(linkable.groupBy(*mark).agg(F.min("doc_id").alias("set_id")), mark).select("doc_id", "set_id")
     sets_of = sets_of.checkpoint()
@@ -206,7 +227,7 @@ def _components(sets: DataFrame) -> DataFrame:
     others = placed.join(largest, "shingle").where("component != largest")
     others = others.select("shingle", "id", "n", turn.alias("rank")).checkpoint()
     most = others.agg(F.max("rank")).first()[0] or 0
-    first, last = 1, HUBS
+    first, last = 1, HUBS**3
     while first <= most:
         hubs = others.where(F.col("rank").between(first, last))
         groups = _merge(groups, _links(hubs, postings, groups, sets))

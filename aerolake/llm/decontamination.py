@@ -44,6 +44,8 @@ def template_windows(column: pa.Array, size: int = WINDOW) -> tuple[np.ndarray,
     """
     words = split_words(column, LETTERS_DIGITS)
     n = len(words.hashes)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint64), np.empty((0, size), np.uint64)
     text = words.text_of_word()
     digits = np.r_[0, np.cumsum(_DIGIT[words.data])]
     number = digits[words.ends] > digits[words.starts]

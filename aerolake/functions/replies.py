@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.sources.feed import single_json
+
 STATUS_OK = "ok"
 STATUS_NOT_FOUND = "not_found"
 STATUS_FAILED = "failed"
@@ -47,7 +49,7 @@ def reply_status(body) -> Column:
     # An object must also end the body: text after it makes the body invalid JSON.
     closed = F.regexp_extract(body, r"(\S)\s*$", 1) == "}"
     return (
-        F.when(keys.isNull() | ~closed, F.lit(STATUS_FAILED))
+        F.when(keys.isNull() | ~closed | single_json(body).isNull(), F.lit(STATUS_FAILED))
         .when(F.array_contains(keys, "error"), F.lit(STATUS_NOT_FOUND))
         .otherwise(F.lit(STATUS_OK))
     )

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a flight time text: four-digit year, two-digit month and day, 24-hour clock.
-FLIGHT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+FLIGHT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Shape of a registry date text: two-digit day and month, four-digit year.
-DAY_FIRST_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DAY_FIRST_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 FLIGHT_TIME_COLUMNS = ("partida_prevista", "partida_real", "chegada_prevista", "chegada_real")
 

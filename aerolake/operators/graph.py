@@ -9,6 +9,8 @@ measure) ever reach the driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest-label connected components of an undirected graph.
 
     ``nodes``: column ``id``; ``edges``: columns ``a``, ``b`` (either direction).
@@ -36,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = _cut(both.where(F.col("a") != F.col("b")).distinct())
     labels = _cut(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
+    while True:
         offers = both.join(labels.withColumnRenamed("id", "a"), "a").select(
             F.col("b").alias("id"), F.col("label").alias("offer")
         )
@@ -58,7 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labels.withColumnRenamed("label", "component")
 
 
-def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """Least number of directed edges from ``source`` to each reachable node.
 
     ``edges``: columns ``src``, ``dst``.  Returns ``id``, ``hops`` (0 for the source).
@@ -70,7 +72,7 @@ def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
     links = _cut(edges.select("src", "dst").distinct())
     visited = _cut(spark.createDataFrame([(source, 0)], "id string, hops int"))
     frontier = visited
-    for depth in range(1, max_iter + 1):
+    for depth in itertools.count(1):
         reached = (
             links.join(frontier.select(F.col("id").alias("src")), "src")
             .select(F.col("dst").alias("id"))
@@ -92,7 +94,6 @@ def pagerank(
     damping: float = 0.85,
     rel_tol: float = 1e-7,
     check_every: int = 10,
-    max_iter: int = 2000,
 ) -> DataFrame:
     """Weighted PageRank with dangling-node redistribution; ranks sum to 1.
 
@@ -129,8 +130,7 @@ def pagerank(
         return spark.createDataFrame([], "id string, rank double")
     base = (1.0 - damping) / n
     x = _cut(nodes.select("id", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_iter:
+    while True:
         previous = x
         for _ in range(check_every):
             contrib = (
@@ -141,7 +141,6 @@ def pagerank(
             x = nodes.join(contrib.hint("shuffle_hash"), "id", "left").select(
                 "id", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
             )
-        done += check_every
         x = _cut(x)
         change = (
             x.join(previous.select("id", F.col("x").alias("old")), "id")

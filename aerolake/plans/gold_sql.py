@@ -16,7 +16,8 @@ from aerolake.sources.tables import register_views
 
 
 def _ts(c: str) -> str:
-    return f"(CASE WHEN {c} RLIKE '{FLIGHT_TIME_SHAPE}' THEN try_cast({c} AS TIMESTAMP_NTZ) END)"
+    shape = FLIGHT_TIME_SHAPE.replace("\\", r"\\")  # SQL text reads a backslash as an escape
+    return f"(CASE WHEN {c} RLIKE '{shape}' THEN try_cast({c} AS TIMESTAMP_NTZ) END)"
 
 
 _AIRLINES = """airlines AS (

@@ -10,6 +10,7 @@ partition, and upserts keep the latest row per key.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +186,7 @@ def merge_airports(spark: SparkSession, found: DataFrame, airports_path: str) ->
         merged = current.join(found.select("lookup_code"), "lookup_code", "left_anti").unionByName(
             found.select(*current.columns)
         )
-    writers.replace_from_itself(merged, airports_path)
+    writers.overwrite_parquet(merged, airports_path)
 
 
 def lookup_log_after_run(log: DataFrame, codes: DataFrame, replies: DataFrame, run_date: dt.date) -> DataFrame:
@@ -228,8 +229,9 @@ def run_incremental_lookup(
     """Look up the pending codes only, append their log rows and merge found airports."""
     pending = pending_lookups(codes, log)
     replies = lookup.store_replies(replies_for(pending.select("icao")))
-    writers.append_log_csv(log_rows(pending.select("icao"), replies, run_date), log_path)
+    # Airports first: a code that is logged as found is never looked up again.
     merge_airports(spark, airports_from_replies(replies), airports_path)
+    writers.append_log_csv(log_rows(pending.select("icao"), replies, run_date), log_path, run_id=uuid.uuid4().hex)
     return pending
 
 
@@ -365,8 +367,12 @@ FROM ft WHERE year(sd) = 2021 AND month(sd) = 6
 
 
 def load_period_into(df: DataFrame, run_date: dt.date, target: str) -> None:
-    """Write the month's rows under ``period=yyyyM``, replacing only that partition."""
-    writers.overwrite_partitions(load_period(df, run_date), target, ["period"])
+    """Write the month's rows under ``period=yyyyM``, replacing only that partition.
+
+    The partition is replaced by its own path, so a month without rows ends up empty.
+    """
+    month = run_date.replace(day=1) - dt.timedelta(days=1)
+    writers.overwrite_parquet(load_period(df, run_date).drop("period"), f"{target}/period={month.year}{month.month}")
 
 
 FLIGHT_KEY = ("icao_empresa_aerea", "numero_voo", "icao_aerodromo_origem", "partida_prevista")
@@ -416,4 +422,4 @@ def upsert_flights_into(spark: SparkSession, incoming: DataFrame, current_path:
     """Merge ``incoming`` records into the current-state table at ``current_path``."""
     current = writers.read_parquet_or_none(spark, current_path)
     both = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    writers.replace_from_itself(current_flights(both), current_path)
+    writers.overwrite_parquet(current_flights(both), current_path)

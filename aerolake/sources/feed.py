@@ -50,11 +50,20 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
+def single_json(text: Column) -> Column:
+    """The text as a variant, NULL unless it is one JSON value with nothing after it.
+
+    The parser stops after a complete value; inside an array it has to go on to the end.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``kind`` and ``objects`` (array of variant objects, NULL when unreadable)."""
     first = F.regexp_extract(F.col(line_col), r"^\s*(\S)", 1)
     last = F.regexp_extract(F.col(line_col), r"(\S)\s*$", 1)
-    parsed = lines.withColumns({"_v": F.try_parse_json(F.col(line_col)), "_first": first, "_last": last})
+    parsed = lines.withColumns({"_v": single_json(F.col(line_col)), "_first": first, "_last": last})
     elems = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     # The parser stops after the first complete value, so text after it (a line
     # such as '{"a": 1} junk') is caught by requiring the value to end the line.

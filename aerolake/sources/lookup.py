@@ -49,7 +49,11 @@ def _fetch_all(
                             status, body = pool.submit(fetch, code).result(timeout=timeout_s)
                             out.append((code, int(status), body))
                             break
-                        except Exception:
+                        except Exception as error:
+                            if isinstance(error, concurrent.futures.TimeoutError):
+                                # The thread still waits for this code; later ones get a new one.
+                                pool.shutdown(wait=False, cancel_futures=True)
+                                pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
                             if attempt == retries:
                                 break
                             time.sleep(backoff_s * (2**attempt))

@@ -1,18 +1,26 @@
 """Writers of the silver and gold layers and of the lookup log.
 
-All writes go through Spark's file commit protocol, so a failed or killed job
-leaves no partial output under the target: files appear at job commit.
+Files appear under a target when Spark commits the job.  Whole tables are computed before
+the old one is replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerolake.session import checkpoint_dir
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the whole dataset at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the whole dataset at ``path``.
+
+    The result is first computed into a checkpoint in the shared folder.  So it may come from
+    the data at ``path``, and a job that fails while computing leaves the old table in place.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -32,30 +40,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def replace_from_itself(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a result computed from the data at ``path``.
-
-    The result is first materialised with a reliable checkpoint (in the shared
-    checkpoint folder), which cuts its lineage to the files about to be replaced.
-    """
-    from aerolake.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    overwrite_parquet(df.checkpoint(eager=True), path)
-
-
-def append_log_csv(df: DataFrame, path: str, partition_col: str = "run_date") -> None:
-    """Add log rows as ';' CSV with a header, one folder per ``partition_col`` value.
+def append_log_csv(df: DataFrame, path: str, partition_col: str = "run_date", run_id: str = "1") -> None:
+    """Add log rows as ';' CSV with a header, one folder per ``partition_col`` value and run.
 
-    Only the folders of the run dates in ``df`` are written (dynamic partition
-    overwrite): earlier runs' files are never touched, and a run that is retried
-    replaces its own folder instead of logging its lookups twice.
+    Only the run's own folders are written (dynamic partition overwrite): files of other
+    runs, also on the same date, are never touched, and a run that is retried under its
+    ``run_id`` replaces its own rows instead of logging its lookups twice.
     """
     (
-        df.repartition(partition_col)
+        df.withColumn("run_id", F.lit(run_id))
+        .repartition(partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(partition_col, "run_id")
         .option("sep", ";")
         .option("header", True)
         .csv(path)

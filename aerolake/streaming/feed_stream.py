@@ -23,6 +23,7 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")  # by default, files a week older than the newest are skipped for good
         .parquet(landing_dir)
     )
 

@@ -87,7 +87,7 @@ def test_build_airports_writes_table_and_log_once_per_code(spark, scratch):
     assert sorted((r["icao"], r["status"], str(r["run_date"])) for r in log.collect()) == [
         ("NOPE", "not_found", "2022-01-10"), ("SBAA", "ok", "2022-01-10")
     ]
-    assert glob.glob(f"{scratch}/log/run_date=2022-01-10/*.csv")
+    assert glob.glob(f"{scratch}/log/run_date=2022-01-10/run_id=*/*.csv")
 
 
 def test_lookup_log_keeps_earlier_runs(spark, scratch):

@@ -5,14 +5,12 @@ published table encrypts them (AES-GCM, so only key holders can read them back),
 and a keyed token of the tax id lets other tables join on it without revealing it.
 
 Keys are taken from the caller: the ``key`` argument, else the session settings
-``aerolake.protect.key`` / ``aerolake.token.key`` (hex).  Without either, a fresh
-random key is used for the run, which leaves the output readable by no one.
+``aerolake.protect.key`` / ``aerolake.token.key`` (hex).  Without either the jobs fail,
+as nobody could read what a key made up here has encrypted.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.protect import encrypt_columns, hmac_sha256_hex, strip_spaces
@@ -24,13 +22,13 @@ PROTECT_KEY_SETTING = "aerolake.protect.key"
 TOKEN_KEY_SETTING = "aerolake.token.key"
 
 
-def caller_key(spark: SparkSession, setting: str, key: bytes | None, size: int = 32) -> bytes:
+def caller_key(spark: SparkSession, setting: str, key: bytes | None) -> bytes:
     if key is not None:
         return key
     configured = spark.conf.get(setting, None)
     if configured:
         return bytes.fromhex(configured)
-    return os.urandom(size)
+    raise ValueError(f"no key given; pass one or set {setting} to its hex digits")
 
 
 def protect_registry(registry: DataFrame, key: bytes) -> DataFrame:

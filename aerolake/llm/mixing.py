@@ -102,8 +102,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select(
+    # Words are counted first, so that no text is shuffled.
+    docs = read_table(spark, root, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("words"))
+    return mix_sources(docs, F.col("words")).select(
         F.col("doc.doc_id").alias("doc_id"),
         "size",
         "source_size",

@@ -8,6 +8,7 @@ overlaps are counted per fragment and summed per document or pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -211,13 +212,18 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _components(sets: DataFrame) -> DataFrame:
-    """``id`` and ``component`` of every set that meets another one in a posting list."""
+    """``id`` and ``component`` of every set that has a link.
+
+    Between the comparisons, ``component`` is only some id that links are known to lead to.
+    Equal ones tell that two sets need no comparison; the true components come last, once.
+    """
     postings = _postings(sets).checkpoint()
     groups = sets.join(postings.select("id").distinct(), "id").select("id", F.col("id").alias("component"), "sketch")
-    groups = groups.checkpoint()
+    groups, links = groups.checkpoint(), []
     for first, last in ((0, 0), (1, HUBS)):
         hubs = postings.where(F.col("rank").between(first, last))
-        groups = _merge(groups, _links(hubs, postings, groups, sets))
+        links.append(_links(hubs, postings, groups, sets).checkpoint())
+        groups = _follow(groups, links[-1])
     # Two sets of a list that are still apart are not both in its largest component.  So the
     # others, compared with the whole list, cover every pair that is left.
     placed = postings.join(groups.select("id", "component"), "id")
@@ -230,9 +236,12 @@ def _components(sets: DataFrame) -> DataFrame:
     first, last = 1, HUBS**3
     while first <= most:
         hubs = others.where(F.col("rank").between(first, last))
-        groups = _merge(groups, _links(hubs, postings, groups, sets))
+        links.append(_links(hubs, postings, groups, sets).checkpoint())
         first, last = last + 1, last * HUBS
-    return groups.drop("sketch")
+        if first <= most:
+            groups = _follow(groups, links[-1])
+    edges = reduce(DataFrame.unionByName, links)
+    return connected_components(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct(), edges)
 
 
 def _links(hubs: DataFrame, postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -263,18 +272,17 @@ def _links(hubs: DataFrame, postings: DataFrame, groups: DataFrame, sets: DataFr
     )
 
 
-def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` with the components that ``links`` connect made one."""
-    left = groups.select(F.col("id").alias("a"), F.col("component").alias("from"))
-    right = groups.select(F.col("id").alias("b"), F.col("component").alias("to"))
-    merged = links.join(left, "a").join(right, "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
-    merged = merged.distinct().checkpoint()
-    if merged.isEmpty():
+def _follow(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` with each set's component moved to the least one among the sets it is linked
+    to, and from there on to that one's own."""
+    if links.isEmpty():
         return groups
-    nodes = merged.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    joined = connected_components(nodes, merged).select(F.col("id").alias("component"), F.col("component").alias("new"))
-    kept = groups.join(joined, "component", "left")
-    return kept.select("id", F.coalesce("new", "component").alias("component"), "sketch").checkpoint()
+    ends = links.selectExpr("inline(array(struct(a as id, b as other), struct(b as id, a as other)))")
+    offers = ends.join(groups.select(F.col("id").alias("other"), "component"), "other")
+    offers = offers.groupBy("id").agg(F.min("component").alias("offer"))
+    moved = groups.join(offers, "id", "left").select("id", F.least("component", "offer").alias("component"), "sketch")
+    onward = moved.select(F.col("id").alias("component"), F.col("component").alias("next"))
+    return moved.join(onward, "component").select("id", F.least("component", "next").alias("component"), "sketch").checkpoint()
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

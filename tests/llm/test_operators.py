@@ -166,6 +166,16 @@ def test_near_lines_equal_brute_force(spark):
     assert {frozenset((r["line"], r["other_line"])) for r in rows} == want and len(rows) == len(want)
 
 
+def test_every_place_of_a_repeated_line_is_given(spark):
+    line = "The same passage stands word for word in many documents"
+    docs = documents(spark, [f"{line}\nok", f"only here, and nowhere else at all\n{line}", f"ok\n{line[:-1]}", line, None])
+    rows = near_lines.repeated_lines(docs).collect()
+    got = {(r["doc_id"], r["line_no"]): (r["line_class"], r["copies"]) for r in rows}
+    assert len(rows) == len(got) and set(got) == {(0, 0), (0, 1), (1, 1), (2, 0), (2, 1), (3, 0)}
+    assert got[0, 0] == got[1, 1] == got[3, 0] == (got[2, 1][0], 3) and got[2, 1][1] == 1
+    assert got[0, 1] == got[2, 0] != got[0, 0] and got[0, 1][1] == 2
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))
@@ -222,6 +232,7 @@ def test_empty_tables_give_empty_results(spark):
     assert language_model.score_documents(docs, F.lit(True)).count() == 0
     assert mixing.mix_sources(docs).count() == 0
     assert near_lines.near_lines(docs).count() == 0
+    assert near_lines.repeated_lines(docs).count() == 0
     assert toxicity.score(docs, toxicity.train(docs, labels)).count() == 0
     assert decontamination.benchmark_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

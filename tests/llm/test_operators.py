@@ -166,6 +166,34 @@ def test_near_lines_equal_brute_force(spark):
     assert {frozenset((r["line"], r["other_line"])) for r in rows} == want and len(rows) == len(want)
 
 
+def test_long_lines_may_differ_by_more(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in (96, 130, 191, 335, 700):
+        line = "".join(rng.choice("abcdeé 😀") for _ in range(size))
+        lines.append(line)
+        for edits in (size // 32 - 1, size // 32, size // 32 + 1):
+            for kind in range(3):  # changed, left out or added characters, spread over the line
+                copy = list(line)
+                for i in range(edits):
+                    at = (2 * i + 1) * size // (2 * edits)
+                    copy[at] = ("#", "", copy[at] + "#")[kind]
+                lines.append("".join(copy))
+
+    def distance(a, b):
+        row = np.arange(len(b) + 1)
+        codes = np.array([*map(ord, b)])
+        for i, x in enumerate(map(ord, a), 1):
+            best = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (codes != x))]
+            row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
+        return row[-1]
+
+    pairs = [p for p in itertools.combinations(set(lines), 2) if abs(len(p[0]) - len(p[1])) < 50]
+    want = {frozenset(p) for p in pairs if distance(*p) <= max(2, min(map(len, p)) // 32)}
+    rows = near_lines.near_lines(documents(spark, lines)).collect()
+    assert {frozenset((r["line"], r["other_line"])) for r in rows} == want and len(rows) == len(want)
+
+
 def test_every_place_of_a_repeated_line_is_given(spark):
     line = "The same passage stands word for word in many documents"
     docs = documents(spark, [f"{line}\nok", f"only here, and nowhere else at all\n{line}", f"ok\n{line[:-1]}", line, None])

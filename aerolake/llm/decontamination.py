@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from aerolake.llm.words import LETTERS_DIGITS, mix, slices, split_words
 from aerolake.sources.tables import read_table
 
 WINDOW = 8  # template tokens in a window
+WIDER = (WINDOW, 16, 32, 64)  # sizes tried until a window of an item has enough plain words
 LITERALS = 5  # of which this many at least are plain words
 WINDOWS_NEEDED = 6  # matching windows of an item that make a leak, or all that it has
 FILTER_BITS = 1 << 24
@@ -30,22 +32,36 @@ _DIGIT = (_byte >= 0x30) & (_byte <= 0x39)
 _UPPER = (_byte >= 0x41) & (_byte <= 0x5A)
 _STOP = np.isin(_byte, [*b".!?:\n|\""])
 
-_WINDOW_FIELDS = "id bigint, at int, key bigint, slots array<bigint>"
+_WINDOW_FIELDS = "id bigint, at int, key bigint, slots array<bigint>, kind int"
 
 
-def template_windows(column: pa.Array, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of each text's template: (text number, position, key, slot values).
+@dataclass
+class Template:
+    """Template tokens of a column's texts: text number, token and slot value of each."""
+
+    text: np.ndarray
+    token: np.ndarray
+    value: np.ndarray
+
+
+def exact_words(column: pa.Array) -> Template:
+    """Every word stands for itself."""
+    words = split_words(column, LETTERS_DIGITS)
+    return Template(words.text_of_word(), words.hashes, np.zeros(len(words.hashes), np.uint64))
+
+
+def template(column: pa.Array) -> Template:
+    """Words, with placeholders for what a changed question replaces.
 
     Words are runs of letters and digits.  A word with digits becomes a number placeholder, a
     known unit after a number a unit, a capitalised word inside a sentence a name; a run of
     equal placeholders counts as one.  The other words stand for themselves.  Slot values are
-    hashes of what the placeholders replaced, 0 at plain words.  Texts with fewer than
-    ``size`` template tokens have one window of all.
+    hashes of what the placeholders replaced, 0 at plain words.
     """
     words = split_words(column, LETTERS_DIGITS)
     n = len(words.hashes)
     if not n:
-        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint64), np.empty((0, size), np.uint64)
+        return exact_words(column)
     text = words.text_of_word()
     digits = np.r_[0, np.cumsum(_DIGIT[words.data])]
     number = digits[words.ends] > digits[words.starts]
@@ -69,44 +85,72 @@ def template_windows(column: pa.Array, size: int = WINDOW) -> tuple[np.ndarray,
     last = np.r_[keep[1:], n] - 1
     value = np.where(slot[keep] > 0, value[last], np.uint64(0))
     token = np.where(slot[keep] > 0, slot[keep], words.hashes[keep])
-    text = text[keep]
-    counts = np.bincount(text, minlength=len(column))
-    begins = np.r_[0, np.cumsum(counts)][:-1]
-    at = np.arange(len(keep))
-    whole = at + size <= (begins + counts)[text]
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    begin = np.r_[at[whole], begins[short]]
-    key = np.full(len(begin), size, np.uint64)
+    return Template(text[keep], token, value)
+
+
+def windows(tokens: Template, size: int, exact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``size`` tokens of a text: (text number, position, key, slot values).
+
+    Runs with too few plain words are left out.
+    """
+    n = max(0, len(tokens.text) - size + 1)
+    begin = np.flatnonzero(tokens.text[:n] == tokens.text[size - 1 :][:n])
+    key = np.full(len(begin), size + (exact << 32), np.uint64)
     slots = np.zeros((len(begin), size), np.uint64)
-    plain = np.zeros(len(begin), np.int64)
-    end = (begins + counts)[text[begin]] if len(begin) else begin
     for i in range(size):
-        there = begin + i < end
-        place = np.where(there, begin + i, 0)
-        key = mix(key ^ np.where(there, token[place], np.uint64(7)))
-        slots[:, i] = np.where(there, value[place], np.uint64(0))
-        plain += there & (slots[:, i] == 0)
-    good = plain >= np.minimum(LITERALS, end - begin)
+        key = mix(key ^ tokens.token[begin + i])
+        slots[:, i] = tokens.value[begin + i]
+    good = (slots == 0).sum(1) >= min(LITERALS, size)
     begin = begin[good]
-    return text[begin], (begin - begins[text[begin]]).astype(np.int32), key[good], slots[good]
+    text = tokens.text[begin]
+    return text, (begin - np.searchsorted(tokens.text, text)).astype(np.int32), key[good], slots[good]
+
+
+def item_windows(text: str | None) -> tuple[int, bool, tuple[np.ndarray, ...]]:
+    """A question's windows, with their size and whether they are of exact words.
+
+    Short questions have one window of all tokens.  Where numbers and names leave too few plain
+    words, windows are widened; if that does not help, they are of exact words.
+    """
+    column = pa.array([text], pa.string())
+    tokens = template(column)
+    for size in WIDER:
+        size = min(size, len(tokens.text))
+        if size and len((found := windows(tokens, size))[0]):
+            return size, False, found
+    words = exact_words(column)
+    size = max(1, min(WINDOW, len(words.text)))
+    return size, True, windows(words, size, True)
+
+
+def _rows(ids: pa.Array, size: int, exact: bool, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    text, at, key, slots = found
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(key) + 1, dtype=np.int32) * size), pa.array(slots.astype(np.int64).ravel()))
+    kind = pa.array(np.full(len(key), 2 * size + exact, np.int32))
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(text)), pa.array(at), pa.array(key.view(np.int64)), lists, kind], names=["id", "at", "key", "slots", "kind"]
+    )
+
+
+def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: windows of the questions of (id, text) rows."""
+    for batch in batches:
+        for i, text in enumerate(batch["text"].to_pylist()):
+            yield _rows(batch["id"].slice(i, 1), *item_windows(text))
 
 
-def _windows(wanted: bytes | None):
-    """Task function: windows of (id, text) rows, only those whose key bits ``wanted`` has."""
+def _document_rows(wanted: bytes, kinds: list[int]):
+    """Task function: windows of (id, text) rows of the given kinds, only those whose key bits ``wanted`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted, np.uint8)).view(bool)
+        bits = np.unpackbits(np.frombuffer(wanted, np.uint8)).view(bool)
         for batch in slices(batches, "text"):
-            text, at, key, slots = template_windows(batch["text"])
-            if bits is not None:
-                hit = bits[(key % np.uint64(FILTER_BITS)).astype(np.int64)]
-                text, at, key, slots = text[hit], at[hit], key[hit], slots[hit]
-            flat = pa.array(slots.astype(np.int64).ravel())
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(key) + 1, dtype=np.int32) * WINDOW), flat)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(text)), pa.array(at), pa.array(key.view(np.int64)), lists],
-                names=["id", "at", "key", "slots"],
-            )
+            tokens = {exact: (exact_words if exact else template)(batch["text"]) for exact in {kind % 2 for kind in kinds}}
+            for kind in kinds:
+                size, exact = divmod(kind, 2)
+                found = windows(tokens[exact], size, bool(exact))
+                hit = bits[(found[2] % np.uint64(FILTER_BITS)).astype(np.int64)]
+                yield _rows(batch["id"], size, bool(exact), tuple(part[hit] for part in found))
 
     return run
 
@@ -117,7 +161,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows_needed: int =
     Both sides become template windows, which are joined on their hash.  Slots are checked over
     each pair: a value of the item must always be replaced by the same value in the document,
     and windows that break this do not count.  A pair is a leak when ``windows_needed`` windows
-    of the item match, or all of a shorter item.  Returns ``doc_id``, ``item_id``, ``matched``
+    of the item match, or all of a shorter item; an item of one or two words is found wherever
+    these stand.  Returns ``doc_id``, ``item_id``, ``matched``
     (windows of the item found), ``item_windows`` and ``changed_slots`` (values that differ;
     above 0 the question was re-parameterised).
 
@@ -127,14 +172,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows_needed: int =
     empty result.
     """
     items = benchmark.selectExpr("cast(item_id as bigint) id", "cast(text as string) text").where("id is not null")
-    items = items.mapInArrow(_windows(None), _WINDOW_FIELDS).dropDuplicates()
-    keys = items.select(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct()
+    items = items.mapInArrow(_item_rows, _WINDOW_FIELDS).dropDuplicates()
+    keys = items.select(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"), "kind").distinct().toArrow()
     bits = np.zeros(FILTER_BITS, bool)
-    bits[keys.toArrow()["bit"].to_numpy()] = True
+    bits[keys["bit"].to_numpy()] = True
+    kinds = sorted(set(keys["kind"].to_pylist()))
     found = (
         docs.selectExpr("cast(doc_id as bigint) id", "cast(text as string) text")
         .where("id is not null")
-        .mapInArrow(_windows(np.packbits(bits).tobytes()), _WINDOW_FIELDS)
+        .mapInArrow(_document_rows(np.packbits(bits).tobytes(), kinds), _WINDOW_FIELDS)
     )
     pairs = found.select(F.col("id").alias("doc_id"), F.col("slots").alias("theirs"), "key").join(
         items.select(F.col("id").alias("item_id"), "at", F.col("slots").alias("ours"), "key"), "key"

@@ -133,6 +133,21 @@ def test_changed_questions_are_found(spark):
     assert set(got) == {0, 1} and got[0]["changed_slots"] == 0 < got[1]["changed_slots"]
 
 
+def leaks(spark, texts, items):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]): r for r in decontamination.benchmark_leaks(documents(spark, texts), items).collect()}
+
+
+def test_short_and_number_dense_questions_are_found(spark):
+    items = [
+        "Who wrote the old song?",
+        "Add 12 and 7 to 30 then 4 or 9 by 11 less 5 is 8",
+        "3 + 4 * 12 = 51",
+    ]
+    texts = [f"Many green plants grow near the river. {item} They need rain in summer." for item in items]
+    assert set(leaks(spark, [*texts, items[0], "Who wrote the new song, and 3 + 4 * 12 = 52"], items)) == {(0, 0), (1, 1), (2, 2), (3, 0)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = [" ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(30)) for _ in range(40)) for _ in range(400)]

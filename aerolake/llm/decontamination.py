@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.words import LETTERS_DIGITS, mix, slices, split_words
@@ -17,6 +17,7 @@ WINDOW = 8  # template tokens in a window
 WIDER = (WINDOW, 16, 32, 64)  # sizes tried until a window of an item has enough plain words
 LITERALS = 5  # of which this many at least are plain words
 WINDOWS_NEEDED = 6  # matching windows of an item that make a leak, or all that it has
+SLACK = 3  # tokens by which neighbouring windows of one copy may be shifted
 FILTER_BITS = 1 << 24
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s ms min h hr hrs day days week weeks month months year years "
@@ -159,11 +160,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows_needed: int =
     """Pairs of ``docs`` (``doc_id``, ``text``) and ``benchmark`` (``item_id``, ``text``) rows that leak.
 
     Both sides become template windows, which are joined on their hash.  Slots are checked over
-    each pair: a value of the item must always be replaced by the same value in the document,
-    and windows that break this do not count.  A pair is a leak when ``windows_needed`` windows
+    each copy of the item in the document: a value must always be replaced by the same value, and
+    windows that break this do not count.  A pair is a leak when ``windows_needed`` windows
     of the item match, or all of a shorter item; an item of one or two words is found wherever
     these stand.  Returns ``doc_id``, ``item_id``, ``matched``
-    (windows of the item found), ``item_windows`` and ``changed_slots`` (values that differ;
+    (windows of the item found), ``item_windows`` and ``changed_slots`` (values that differ in the fullest copy;
     above 0 the question was re-parameterised).
 
     Before the join, documents' windows pass a bit set of the benchmark's keys.  It always has
@@ -182,19 +183,33 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows_needed: int =
         .where("id is not null")
         .mapInArrow(_document_rows(np.packbits(bits).tobytes(), kinds), _WINDOW_FIELDS)
     )
-    pairs = found.select(F.col("id").alias("doc_id"), F.col("slots").alias("theirs"), "key").join(
+    pairs = found.select(F.col("id").alias("doc_id"), F.col("at").alias("their_at"), F.col("slots").alias("theirs"), "key").join(
         items.select(F.col("id").alias("item_id"), "at", F.col("slots").alias("ours"), "key"), "key"
     )
-    pairs = pairs.select("doc_id", "item_id", "at", "ours", "theirs").distinct()
+    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("item_windows"))
+    # Windows of one copy of an item lie equally far from their places in the item, but for
+    # a few words put in or left out; a larger step begins another copy.
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    pairs = (
+        pairs.withColumn("shift", F.col("their_at") - F.col("at"))
+        .select("doc_id", "item_id", "at", "shift", "ours", "theirs")
+        .distinct()
+        .join(sizes, "item_id")
+        .withColumn("step", F.col("shift") - F.lag("shift").over(in_order))
+        .withColumn("begins", (F.col("step") > F.least(F.lit(SLACK), F.col("item_windows") - 1)).cast("int"))
+        .withColumn("copy", F.coalesce(F.sum("begins").over(in_order), F.lit(0)))
+        .select("doc_id", "item_id", "copy", "at", "ours", "theirs", "item_windows")
+    )
     # Of the replacements seen for a value, the most frequent one holds; ties go to the smaller.
+    place = ["doc_id", "item_id", "copy"]
     slots = (
-        pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("ours", "theirs")).alias("s"))
+        pairs.select(*place, F.explode(F.arrays_zip("ours", "theirs")).alias("s"))
         .where("s.ours != 0")
-        .groupBy("doc_id", "item_id", F.col("s.ours").alias("value"), F.col("s.theirs").alias("other"))
+        .groupBy(*place, F.col("s.ours").alias("value"), F.col("s.theirs").alias("other"))
         .count()
-        .groupBy("doc_id", "item_id", "value")
+        .groupBy(*place, "value")
         .agg(F.max_by("other", F.struct("count", F.expr("-cast(other as decimal(20))"))).alias("other"))
-        .groupBy("doc_id", "item_id")
+        .groupBy(*place)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("value", "other"))).alias("held"),
             F.count_if(F.col("value") != F.col("other")).alias("changed_slots"),
@@ -204,13 +219,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows_needed: int =
         F.arrays_zip("ours", "theirs"),
         lambda s: (s["ours"] == 0) | F.coalesce(F.element_at("held", s["ours"]) == s["theirs"], F.lit(False)),
     )
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("item_windows"))
+    # An item with other text in between is found in parts, so windows of all copies count.
     return (
-        pairs.join(slots, ["doc_id", "item_id"], "left")
+        pairs.join(slots, place, "left")
         .where(consistent)
-        .groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("at").alias("matched"), F.coalesce(F.max("changed_slots"), F.lit(0)).alias("changed_slots"))
-        .join(sizes, "item_id")
+        .groupBy(*place, "item_windows")
+        .agg(F.collect_set("at").alias("places"), F.coalesce(F.max("changed_slots"), F.lit(0)).alias("changed_slots"))
+        .groupBy("doc_id", "item_id", "item_windows")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"),
+            F.max_by("changed_slots", F.struct(F.size("places"), -F.col("changed_slots"))).alias("changed_slots"),
+        )
         .where(F.col("matched") >= F.least(F.lit(windows_needed), "item_windows"))
         .select("doc_id", "item_id", "matched", "item_windows", "changed_slots")
     )

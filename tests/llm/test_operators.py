@@ -148,6 +148,17 @@ def test_short_and_number_dense_questions_are_found(spark):
     assert set(leaks(spark, [*texts, items[0], "Who wrote the new song, and 3 + 4 * 12 = 52"], items)) == {(0, 0), (1, 1), (2, 2), (3, 0)}
 
 
+def test_questions_are_found_beside_their_variants(spark):
+    item = "A shop sells 12 red pens for 30 coins and then 45 blue pens for 60 coins to 7 pupils of the 8 schools in town"
+    variants = []
+    for shift in range(1, 4):
+        variants.append(re.sub(r"\d+", lambda m: str(int(m[0]) + shift * (1 + int(m[0]) % 4)), item))
+    texts = [". ".join([item, *variants]), ". ".join(variants), f"{variants[0]}. {item}"]
+    got = leaks(spark, texts, [item])
+    assert set(got) == {(0, 0), (1, 0), (2, 0)} and all(r["matched"] == r["item_windows"] for r in got.values())
+    assert got[0, 0]["changed_slots"] == got[2, 0]["changed_slots"] == 0 < got[1, 0]["changed_slots"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = [" ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(30)) for _ in range(40)) for _ in range(400)]

@@ -159,6 +159,19 @@ def test_questions_are_found_beside_their_variants(spark):
     assert got[0, 0]["changed_slots"] == got[2, 0]["changed_slots"] == 0 < got[1, 0]["changed_slots"]
 
 
+def test_questions_in_capitals_are_found(spark):
+    items = [
+        "Où est allé le élève étranger à midi, et qui a été à l'école après une journée très agitée à Évry",
+        "When did Maria tell Peter that a letter to Anna was lost, and did Paul or Rosa find it near Rome",
+    ]
+    broken = F.concat(F.lit(bytearray(b"\xff ")), F.encode("text", "UTF-8")).cast("string")  # made-up damage
+    docs = documents(spark, [f"READ THIS. {item.upper()}. THE END." for item in items])
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for texts in (docs, docs.withColumn("text", broken)):
+        got = decontamination.benchmark_leaks(texts, table).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1)} and len(got) == 2
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = [" ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(30)) for _ in range(40)) for _ in range(400)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.replies import STATUS_OK, airport_fields, reply_status
-from aerolake.functions.timeparse import flight_time, period_text
+from aerolake.functions.timeparse import period_text
 from aerolake.operators.relational import latest_per_key
 from aerolake.plans import duckdb_sql as q
 from aerolake.plans.dimensions import _AIRPORT_FIELD_SQL, airport_code_roles, log_run_date
@@ -87,17 +87,19 @@ def run_build_airports(
     airports_path: str,
     log_path: str,
     run_date: dt.date,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Look up every airport code of ``flights`` once; write the table and append the log.
 
     ``replies_for(codes)`` returns the replies (see :mod:`aerolake.sources.lookup`).
-    The replies are stored once and both outputs are derived from that copy.
+    The replies are stored once and both outputs are derived from that copy.  A run that is
+    repeated under its own ``run_id`` replaces its log rows; any other run adds to them.
     """
     codes = flight_codes(flights)
     replies = lookup.store_replies(replies_for(codes))
     airports = airports_from_replies(replies)
-    writers.overwrite_parquet(airports, airports_path)
-    writers.append_log_csv(log_rows(codes, replies, run_date), log_path)
+    writers.replace_table(airports, airports_path)
+    writers.append_log_csv(log_rows(codes, replies, run_date), log_path, run_id=run_id or uuid.uuid4().hex)
     return airports
 
 
@@ -180,13 +182,13 @@ def merge_airports(spark: SparkSession, found: DataFrame, airports_path: str) ->
 
     New codes are inserted and codes looked up again replace their row.
     """
-    current = writers.read_parquet_or_none(spark, airports_path)
+    current = writers.read_current(spark, airports_path)
     merged = found
     if current is not None:
         merged = current.join(found.select("lookup_code"), "lookup_code", "left_anti").unionByName(
             found.select(*current.columns)
         )
-    writers.overwrite_parquet(merged, airports_path)
+    writers.replace_table(merged, airports_path)
 
 
 def lookup_log_after_run(log: DataFrame, codes: DataFrame, replies: DataFrame, run_date: dt.date) -> DataFrame:
@@ -281,8 +283,7 @@ def ingest_feed_into(spark: SparkSession, feed: DataFrame, landed_path: str, qua
     manifest = f"{landed_path.rstrip('/')}_files"
     loaded = writers.read_parquet_or_none(spark, manifest)
     if loaded is None:
-        loaded = spark.read.parquet(landed_path).select("source_file").distinct()
-        writers.overwrite_parquet(loaded, manifest)
+        spark.read.parquet(landed_path).select("source_file").distinct().write.parquet(manifest)
         loaded = spark.read.parquet(manifest)
     candidates = [r[0] for r in feed.select("source_file").distinct().join(loaded, "source_file", "left_anti").collect()]
     if not candidates:
@@ -297,7 +298,8 @@ def ingest_feed_into(spark: SparkSession, feed: DataFrame, landed_path: str, qua
     fresh_files = feed.where(F.col("source_file").isin(new_names))
     lines = fresh_files.groupBy("source_file", "line_no").agg(F.min("line").alias("line"))
     rows = feedlib.parse_feed(lines).select(*feedlib.LANDED_COLUMNS).checkpoint(eager=True)
-    writers.append_parquet(feedlib.feed_quarantine(lines), quarantine_path)
+    # One folder per file, so that a run repeated after a stop replaces these lines.
+    writers.overwrite_partitions(feedlib.feed_quarantine(lines), quarantine_path, ["source_file"])
     writers.append_parquet(rows, landed_path)
     writers.append_parquet(spark.createDataFrame([(n,) for n in new_names], "source_file string"), manifest)
     return rows.count()
@@ -337,19 +339,29 @@ def ingest_registry_into(spark: SparkSession, registry: DataFrame, silver_path:
 # ---------------------------------------------------------------- periods and upserts
 
 
+def month_to_load(run_date: dt.date) -> dt.date:
+    """First day of the month that a run on ``run_date`` loads: that of the day before."""
+    return (run_date - dt.timedelta(days=1)).replace(day=1)
+
+
 def load_period(df: DataFrame, run_date: dt.date) -> DataFrame:
-    """Cleaned records of the month before ``run_date``, with ``period`` = ``yyyyM``.
+    """Cleaned records of the month of the day before ``run_date``, with ``period`` = ``yyyyM``.
 
     The month is also applied as a prefix filter on the raw text, which Parquet can
     push into the scan to skip row groups of other months.
     """
-    month_start = (run_date - dt.timedelta(days=1)).replace(day=1)
-    prefix = month_start.strftime("%Y-%m-")
-    sd = flight_time("partida_prevista")
-    rows = df.where(F.col("partida_prevista").startswith(prefix)).where(
-        (F.year(sd) == month_start.year) & (F.month(sd) == month_start.month)
-    )
-    return clean_flight_times(rows).withColumn("period", period_text("partida_prevista"))
+    month = month_to_load(run_date)
+    rows = df.where(F.col("partida_prevista").startswith(month.strftime("%Y-%m-")))
+    return by_period(rows)
+
+
+def by_period(flights: DataFrame) -> DataFrame:
+    """Cleaned records with the ``period`` (``yyyyM``) of their scheduled departure.
+
+    Records without a valid one belong to no period and are left out.
+    """
+    clean = clean_flight_times(flights).where(F.col("partida_prevista").isNotNull())
+    return clean.withColumn("period", period_text("partida_prevista"))
 
 
 def monthly_period_load(spark, root: str, run_date: dt.date = dt.date(2021, 7, 1)) -> DataFrame:
@@ -369,10 +381,19 @@ FROM ft WHERE year(sd) = 2021 AND month(sd) = 6
 def load_period_into(df: DataFrame, run_date: dt.date, target: str) -> None:
     """Write the month's rows under ``period=yyyyM``, replacing only that partition.
 
-    The partition is replaced by its own path, so a month without rows ends up empty.
+    A month without rows ends up as an empty partition.
     """
-    month = run_date.replace(day=1) - dt.timedelta(days=1)
-    writers.overwrite_parquet(load_period(df, run_date).drop("period"), f"{target}/period={month.year}{month.month}")
+    rows, month = load_period(df, run_date), month_to_load(run_date)
+    if rows.isEmpty():
+        rows.drop("period").limit(0).write.mode("overwrite").parquet(f"{target}/period={month.year}{month.month}")
+    else:
+        writers.overwrite_partitions(rows, target, ["period"])
+
+
+def read_periods(spark: SparkSession, path: str) -> DataFrame:
+    """The table of monthly partitions at ``path``, with ``period`` as text."""
+    found = spark.read.option("recursiveFileLookup", True).parquet(path).schema
+    return spark.read.schema(found.add("period", "string")).parquet(path)
 
 
 FLIGHT_KEY = ("icao_empresa_aerea", "numero_voo", "icao_aerodromo_origem", "partida_prevista")
@@ -420,6 +441,6 @@ WHERE rn = 1
 
 def upsert_flights_into(spark: SparkSession, incoming: DataFrame, current_path: str) -> None:
     """Merge ``incoming`` records into the current-state table at ``current_path``."""
-    current = writers.read_parquet_or_none(spark, current_path)
+    current = writers.read_current(spark, current_path)
     both = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    writers.overwrite_parquet(current_flights(both), current_path)
+    writers.replace_table(current_flights(both), current_path)

@@ -65,15 +65,17 @@ def _airports_with_labels(spark, root: str) -> DataFrame:
     return known.select("icao", "name", region_label(F.col("county"), F.col("country_iso")).alias("region"))
 
 
-def top_route_per_airline(spark, root: str) -> DataFrame:
+def top_route_per_airline(spark, root: str, flights: DataFrame | None = None) -> DataFrame:
     """Each registered airline's most flown directed route between two known airports.
 
+    ``flights`` stands in for the landed records under ``root``.
+
     Records are counted per (carrier, origin, destination) on codes, operated or not;
     carriers map to legal names through the registry (codes under one name add up);
     both ends must be found airports.  Ties go to the smaller origin, then
     destination.  Published as the view ``melhores_rotas``.
     """
-    f = tables.flight_records(spark, root)
+    f = tables.flight_records(spark, root) if flights is None else flights
     per_code = (
         f.where(
             F.col("icao_empresa_aerea").isNotNull()
@@ -183,14 +185,15 @@ FROM routes r JOIN known ko ON ko.icao = r.origin JOIN known kd ON kd.icao = r.d
 # ---------------------------------------------------------------- airport activity
 
 
-def _legs_by_airport_and_name(spark, root: str, registered_only: bool, by_year: bool = False) -> DataFrame:
+def _legs_by_airport_and_name(
+    spark, root: str, registered_only: bool, by_year: bool = False, flights: DataFrame | None = None
+) -> DataFrame:
     """Departures and arrivals per (airport[, year], legal_name) from one flight scan.
 
     Legs are counted per carrier code first (map-side partial aggregation), then the
     code-level counts are mapped to legal names and added up.
     """
-    f = tables.flight_records(spark, root)
-    legs = airport_legs(f)
+    legs = airport_legs(tables.flight_records(spark, root) if flights is None else flights)
     keys = ["airport", "carrier"]
     if by_year:
         legs = legs.withColumn("year", F.year("at"))
@@ -303,23 +306,25 @@ FROM dep FULL JOIN arr
 """
 
 
-def _with_airport_names(spark, root: str, df: DataFrame) -> DataFrame:
+def with_airport_names(spark, root: str, df: DataFrame) -> DataFrame:
     names = known_airports(tables.airport_service(spark, root)).select(
         F.col("icao").alias("airport"), F.col("name").alias("airport_name")
     )
     return df.join(names, "airport", "left")
 
 
-def top_airline_per_airport(spark, root: str) -> DataFrame:
+def top_airline_per_airport(spark, root: str, flights: DataFrame | None = None) -> DataFrame:
     """Each airport's registered airline with the most movements (departures + arrivals).
 
+    ``flights`` stands in for the landed records under ``root``.
+
     Ties go to the smaller legal name.  Airports the lookup service does not resolve
     stay, with a NULL ``airport_name``.  Published as the view
     ``melhores_companhias_aereas``.
     """
-    per_name = _legs_by_airport_and_name(spark, root, registered_only=True)
+    per_name = _legs_by_airport_and_name(spark, root, registered_only=True, flights=flights)
     top = top_n_per_group(per_name, ["airport"], [F.desc("movements"), F.asc("legal_name")], 1)
-    result = _with_airport_names(spark, root, top).select(
+    result = with_airport_names(spark, root, top).select(
         "airport_name", "airport", "legal_name", "departures", "arrivals", "movements"
     )
     result.createOrReplaceTempView(AIRPORT_VIEW)
@@ -359,7 +364,7 @@ def top_airline_per_airport_year(spark, root: str) -> DataFrame:
     """
     per_name = _legs_by_airport_and_name(spark, root, registered_only=True, by_year=True)
     top = top_n_per_group(per_name, ["airport", "year"], [F.desc("movements"), F.asc("legal_name")], 1)
-    return _with_airport_names(spark, root, top).select(
+    return with_airport_names(spark, root, top).select(
         "airport_name", "airport", F.col("year").cast("int").alias("year"), "legal_name", "departures",
         "arrivals", "movements"
     )

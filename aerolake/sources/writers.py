@@ -1,7 +1,7 @@
 """Writers of the silver and gold layers and of the lookup log.
 
-Files appear under a target when Spark commits the job.  Whole tables are computed before
-the old one is replaced.
+Whole tables switch from the old copy to the new one at once (:func:`replace_table`);
+partitioned tables replace single partitions.
 """
 
 from __future__ import annotations
@@ -10,17 +10,38 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.session import checkpoint_dir
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path``, which :func:`read_current` reads.
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the whole dataset at ``path``.
-
-    The result is first computed into a checkpoint in the shared folder.  So it may come from
-    the data at ``path``, and a job that fails while computing leaves the old table in place.
+    A table has two copies' room, the folders ``copy_a`` and ``copy_b``.  The new rows are
+    written where the current ones are not, and only then does a new line in the small
+    ``current`` folder name that copy.  So a stop at any point leaves the old or the new table
+    readable, ``df`` may come from the table itself, and no more than two copies take up disk.
     """
-    checkpoint_dir(df.sparkSession)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    version, copy = _current_copy(spark, path) or (0, "b")
+    other = "a" if copy == "b" else "b"
+    df.write.mode("overwrite").parquet(f"{path}/copy_{other}")
+    line = spark.createDataFrame([(version + 1, other)], _CURRENT_SCHEMA)
+    line.coalesce(1).write.mode("append").json(f"{path}/current")
+
+
+_CURRENT_SCHEMA = "version bigint, copy string"
+
+
+def _current_copy(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    try:
+        row = spark.read.schema(_CURRENT_SCHEMA).json(f"{path}/current").agg(F.max(F.struct("version", "copy"))).first()[0]
+    except AnalysisException:
+        return None
+    return row and (row["version"], row["copy"])
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`replace_table` last finished writing at ``path``, None if none."""
+    current = _current_copy(spark, path)
+    return spark.read.parquet(f"{path}/copy_{current[1]}") if current else None
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -232,6 +232,6 @@ def cancellation_counts_stream(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        writers.overwrite_parquet(batch, sink_dir)
+        writers.replace_table(batch, sink_dir)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint)

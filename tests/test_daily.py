@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.plans import daily
+from aerolake.plans import daily, incremental
 from aerolake.sources import lookup, tables
 from tests.conftest import data_root
 
@@ -21,7 +21,7 @@ def test_daily_run_resumes_after_a_failure(spark, scratch):
     with pytest.raises(ConnectionError):
         daily.run_daily(spark, root, lake, run_date, replies_for=broken)
     done = {r["step"] for r in spark.read.parquet(f"{lake}/_runs").collect()}
-    assert done == {"clean_flights", "clean_airlines"}
+    assert done == {"land_delivery", "clean_flights", "clean_airlines"}
     stamps = {r["step"]: r["finished_at"] for r in spark.read.parquet(f"{lake}/_runs").collect()}
 
     service = tables.airport_service(spark, root)
@@ -29,9 +29,10 @@ def test_daily_run_resumes_after_a_failure(spark, scratch):
     steps = {r["step"]: r for r in state.collect()}
     assert set(steps) == set(daily.STEPS)
     assert steps["clean_flights"]["finished_at"] == stamps["clean_flights"]
-    assert spark.read.parquet(f"{lake}/silver/flights").count() == spark.read.parquet(
-        f"{root}/flight_records.parquet"
-    ).count()
+    landed = tables.flight_records(spark, root).count()
+    delivered = incremental.incremental_flight_ingest(spark, root).count()
+    assert steps["land_delivery"]["rows"] == delivered > 0
+    assert spark.read.parquet(f"{lake}/silver/flights").count() == landed + delivered
     gold = spark.read.parquet(f"{lake}/gold/top_route_per_airline").where(F.col("run_date") == F.lit(run_date))
     assert gold.count() == steps["reports"]["rows"] - sum(
         spark.read.parquet(f"{lake}/gold/{n}").where(F.col("run_date") == F.lit(run_date)).count()

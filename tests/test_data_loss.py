@@ -10,7 +10,7 @@ from aerolake.functions.timeparse import flight_time
 from aerolake.plans.incremental import load_period_into
 from aerolake.sources.feed import classify_lines
 from aerolake.sources.lookup import _fetch_all
-from aerolake.sources.writers import append_log_csv, overwrite_parquet
+from aerolake.sources.writers import append_log_csv, read_current, replace_table
 from aerolake.streaming.feed_stream import LANDING_SCHEMA, read_feed_stream
 
 import pandas as pd
@@ -64,11 +64,20 @@ def test_two_runs_on_one_date_keep_both_logs(spark, scratch):
     assert spark.read.option("header", True).csv(scratch).count() == 2
 
 
-def test_a_failed_overwrite_leaves_the_old_table(spark, scratch):
-    overwrite_parquet(spark.range(3), f"{scratch}/t")
+def test_a_stopped_replacement_leaves_the_old_table(spark, scratch):
+    table = f"{scratch}/t"
+    assert read_current(spark, table) is None
+    replace_table(spark.range(3), table)
     with pytest.raises(Exception):
-        overwrite_parquet(spark.range(3).selectExpr("raise_error('made to fail') AS id"), f"{scratch}/t")
-    assert spark.read.parquet(f"{scratch}/t").count() == 3
+        replace_table(spark.range(3).selectExpr("raise_error('made to fail') AS id"), table)
+    assert read_current(spark, table).count() == 3
+    # Stopped after the new copy was written, before the switch to it.
+    spark.range(9).write.mode("overwrite").parquet(f"{table}/copy_b")
+    assert read_current(spark, table).count() == 3
+    for _ in range(4):
+        replace_table(read_current(spark, table).selectExpr("id + 1 AS id"), table)
+    assert sorted(r["id"] for r in read_current(spark, table).collect()) == [4, 5, 6]
+    assert sorted(os.listdir(table)) == ["copy_a", "copy_b", "current"]
 
 
 def test_a_month_without_rows_ends_up_empty(spark, scratch):

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from aerolake.plans import incremental
-from aerolake.sources import lookup
+from aerolake.sources import lookup, writers
 from tests.conftest import data_root
 from tests.fixtures import FLIGHT_SCHEMA, flight
 
@@ -33,8 +33,13 @@ def test_period_load_replaces_only_its_partition(spark, scratch):
     incremental.load_period_into(df, dt.date(2021, 7, 1), target)
     incremental.load_period_into(df, dt.date(2021, 8, 1), target)
     incremental.load_period_into(df, dt.date(2021, 7, 1), target)
-    got = sorted((r["period"], r["n"]) for r in spark.read.parquet(target).groupBy("period").agg(F.count("*").alias("n")).collect())
-    assert got == [(20216, 1), (20217, 1)]
+    counts = lambda: sorted(
+        (r["period"], r["n"]) for r in incremental.read_periods(spark, target).groupBy("period").agg(F.count("*").alias("n")).collect()
+    )
+    assert counts() == [("20216", 1), ("20217", 1)]
+    # In the middle of a month, the day before lies in that same month.
+    incremental.load_period_into(df.unionByName(df), dt.date(2021, 7, 15), target)
+    assert counts() == [("20216", 1), ("20217", 2)]
 
 
 def test_flight_upsert_keeps_latest_delivery_and_is_idempotent(spark, scratch):
@@ -45,7 +50,7 @@ def test_flight_upsert_keeps_latest_delivery_and_is_idempotent(spark, scratch):
     incremental.upsert_flights_into(spark, spark.createDataFrame([first, other, other], FLIGHT_SCHEMA), path)
     incremental.upsert_flights_into(spark, spark.createDataFrame([again], FLIGHT_SCHEMA), path)
     incremental.upsert_flights_into(spark, spark.createDataFrame([again], FLIGHT_SCHEMA), path)
-    got = sorted((r["icao_empresa_aerea"], r["source_file"], r["situacao_voo"]) for r in spark.read.parquet(path).collect())
+    got = sorted((r["icao_empresa_aerea"], r["source_file"], r["situacao_voo"]) for r in writers.read_current(spark, path).collect())
     assert got == [("AAA", "VRA_202104_00001.json", "REALIZADO"), ("BBB", "VRA_202103_00001.json", "REALIZADO")]
 
 
@@ -93,8 +98,6 @@ def test_build_airports_writes_table_and_log_once_per_code(spark, scratch):
 def test_lookup_log_keeps_earlier_runs(spark, scratch):
     codes = spark.createDataFrame([("SBAA",)], "icao string")
     replies = lookup.fetch_replies(codes, fake_service, partitions=1)
-    from aerolake.sources import writers
-
     writers.append_log_csv(incremental.log_rows(codes, replies, dt.date(2022, 1, 10)), f"{scratch}/log")
     writers.append_log_csv(incremental.log_rows(codes, replies, dt.date(2022, 1, 11)), f"{scratch}/log")
     writers.append_log_csv(incremental.log_rows(codes, replies, dt.date(2022, 1, 11)), f"{scratch}/log")

@@ -57,6 +57,12 @@ def day_first_date(c) -> Column:
     return F.when(c.rlike(DAY_FIRST_DATE_SHAPE), F.try_to_date(c, "dd/MM/yyyy"))
 
 
+def snapshot_time(c="source_file") -> Column:
+    """When a registry snapshot was taken, from its name ``registry_<yyyymmdd>_<hhmmss>.csv``."""
+    shape = r"^registry_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\.csv\z"
+    return flight_time(F.regexp_replace(_col(c), shape, "$1-$2-$3 $4:$5:$6"))
+
+
 def epoch_seconds(ts) -> Column:
     """Seconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``.
 

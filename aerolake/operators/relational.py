@@ -71,3 +71,20 @@ def first_of_latest(
     fields = list(order) + [c for c in keep if c not in order]
     best = in_latest.groupBy(*key).agg(F.min(F.struct(*[F.col(c) for c in fields])).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in keep])
+
+
+def as_of_join(
+    facts: DataFrame, versions: DataFrame, on: str, at: str, since: str, until: str, spread: int = 64
+) -> DataFrame:
+    """Each fact with the version of its key that held at its time ``at``; others drop out.
+
+    A version holds from ``since`` up to, but not including, ``until`` (NULL: for ever); the
+    spans of one key must not overlap.  A small set of versions is broadcast by Spark.  For a
+    larger one, the facts of each key are dealt over ``spread`` parts by a hash of their time,
+    and every version goes to all parts, so that no key's facts meet in one task.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part")
+    held = versions.select("*", part).withColumnsRenamed({since: "_since", until: "_until"})
+    facts = facts.withColumn("_part", F.pmod(F.xxhash64(at), F.lit(spread)).cast("int"))
+    within = (F.col(at) >= F.col("_since")) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    return facts.join(held, [on, "_part"]).where(within).drop("_part").withColumnsRenamed({"_since": since, "_until": until})

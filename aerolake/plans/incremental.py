@@ -103,6 +103,13 @@ def run_build_airports(
     return airports
 
 
+def lookup_outcomes(replies: DataFrame) -> DataFrame:
+    """One row per code asked: ``icao``, ``status``, ``attempts``, ``http_status``, ``body``."""
+    return replies.select(
+        F.col("icao_param").alias("icao"), reply_status("body").alias("status"), "attempts", "http_status", "body"
+    )
+
+
 def pending_lookups(codes: DataFrame, log: DataFrame) -> DataFrame:
     """Codes that still need a lookup: never logged ('new') or never found ('retry')."""
     summary = (

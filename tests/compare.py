@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("flight_records", "flight_feed", "airline_registry", "airport_service", "lookup_log")
+TABLES = ("flight_records", "flight_feed", "airline_registry", "airport_service", "lookup_log", "lookup_replies")
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

@@ -9,11 +9,10 @@ from aerolake.functions.replies import reply_status
 from aerolake.functions.timeparse import flight_time
 from aerolake.plans.incremental import load_period_into
 from aerolake.sources.feed import classify_lines
-from aerolake.sources.lookup import _fetch_all
+from aerolake.sources.lookup import ask
 from aerolake.sources.writers import append_log_csv, read_current, replace_table
 from aerolake.streaming.feed_stream import LANDING_SCHEMA, read_feed_stream
 
-import pandas as pd
 import pytest
 
 
@@ -52,9 +51,9 @@ def test_a_stream_takes_files_much_older_than_the_newest(spark, scratch):
 
 def test_a_hung_lookup_does_not_hold_up_the_next_ones():
     hung = threading.Event()
-    fetch = lambda code: hung.wait(20) if code == "SLOW" else (200, code)
-    frames = _fetch_all(fetch, timeout_s=0.3, retries=0, backoff_s=0)(iter([pd.DataFrame({"icao": ["SLOW", "A", "B"]})]))
-    assert [list(f["icao_param"]) for f in frames] == [["A", "B"]]
+    request = lambda row, attempt, timeout_s: hung.wait(20) if row["icao"] == "SLOW" else (200, row["icao"])
+    got = [ask(request, {"icao": code}, timeout_s=0.3, max_attempts=1, backoff_s=0) for code in ("SLOW", "A", "B")]
+    assert got == [("SLOW", 1, None, None), ("A", 1, 200, "A"), ("B", 1, 200, "B")]
     hung.set()
 
 

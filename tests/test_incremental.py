@@ -55,7 +55,10 @@ def test_flight_upsert_keeps_latest_delivery_and_is_idempotent(spark, scratch):
 
 
 # A lookup service made up for the test: found, not found, HTML, slow and raising codes.
-def fake_service(code):
+def fake_service(row, attempt, timeout_s):
+    code = row["icao"]
+    if code == "BUSY":
+        return (429, "later") if attempt < 3 else (200, "{}")
     if code == "SLOW":
         import time
 
@@ -70,16 +73,35 @@ def fake_service(code):
 
 
 def test_fetch_lookup_statuses_with_timeouts(spark, scratch):
-    codes = spark.createDataFrame([(c,) for c in ["SBAA", "NOPE", "HTML", "SLOW", "BOOM"]], "icao string")
+    codes = spark.createDataFrame([(c,) for c in ["SBAA", "NOPE", "HTML", "SLOW", "BOOM", "BUSY"]], "icao string")
     replies = lookup.store_replies(
-        lookup.fetch_replies(codes, fake_service, partitions=2, timeout_s=0.5, retries=1, backoff_s=0.01)
+        lookup.fetch_replies(codes, fake_service, partitions=2, timeout_s=0.5, max_attempts=3, backoff_s=0.01)
     )
     statuses = {r["icao"]: r["status"] for r in incremental.log_rows(codes, replies, dt.date(2022, 1, 10)).collect()}
-    assert statuses == {"SBAA": "ok", "NOPE": "not_found", "HTML": "failed", "SLOW": "failed", "BOOM": "failed"}
-    airports = incremental.airports_from_replies(replies).collect()
+    assert statuses == {
+        "SBAA": "ok", "NOPE": "not_found", "HTML": "failed", "SLOW": "failed", "BOOM": "failed", "BUSY": "ok"
+    }
+    attempts = {r["icao"]: r["attempts"] for r in incremental.lookup_outcomes(replies).collect()}
+    assert attempts == {"SBAA": 1, "NOPE": 1, "HTML": 3, "SLOW": 3, "BOOM": 3, "BUSY": 3}
+    airports = incremental.airports_from_replies(replies.where("icao_param <> 'BUSY'")).collect()
     assert [(a["lookup_code"], a["name"], a["id"]) for a in airports] == [("SBAA", "Airport SBAA", 7)]
 
 
+def test_no_request_after_the_final_reply(spark, scratch):
+    asked = f"{scratch}/asked"
+
+    def count(row, attempt, timeout_s):
+        with open(asked, "a") as log:
+            log.write(f"{row['icao']} {attempt}\n")
+        return (503, "") if attempt == 1 else (200, "{}")
+
+    codes = spark.createDataFrame([("A",), ("B",)], "icao string")
+    replies = lookup.store_replies(lookup.fetch_replies(codes, count, partitions=2, backoff_s=0.01))
+    for _ in range(3):
+        assert replies.count() == 2 and replies.where("http_status = 200 AND attempts = 2").count() == 2
+    assert sorted(open(asked).read().split("\n")) == ["", "A 1", "A 2", "B 1", "B 2"]
+
+
 def test_build_airports_writes_table_and_log_once_per_code(spark, scratch):
     rows = [flight("AAA", "SBAA", "NOPE"), flight("AAA", "SBAA", None), flight("AAA", None, None)]
     flights = spark.createDataFrame(rows, FLIGHT_SCHEMA)

@@ -1,4 +1,4 @@
-"""What a delivery of flight files changes: monthly partitions, and each airport's leading airline.
+"""What a delivery of flight files changes: months, each airport's leading airline, earlier records.
 
 A delivery is the records of feed files that are not landed yet.  Its flights may belong to any
 earlier month or year, so the jobs here find what they touch and bring exactly that up to date.
@@ -7,13 +7,13 @@ earlier month or year, so the jobs here find what they touch and bring exactly t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.codes import airline_names
 from aerolake.plans import duckdb_sql as q
 from aerolake.plans.common import airport_legs, known_airports, registry_airlines
-from aerolake.plans.incremental import by_period, incremental_flight_ingest, new_feed_rows
+from aerolake.plans.incremental import FLIGHT_KEY, by_period, incremental_flight_ingest, new_feed_rows
 from aerolake.plans.reports import _MOVES_BY_NAME, with_airport_names
 from aerolake.plans.silver import FEED_FIELDS_SQL, _feed_json_cte
 from aerolake.sources import feed as feedlib
@@ -142,6 +142,60 @@ FROM now n JOIN new USING (airport, year) LEFT JOIN old o USING (airport, year)
 """
 
 
+# ---------------------------------------------------------------- corrections
+
+# The fields that a later delivery of a flight may correct, in the order that decides between
+# the rows of one flight in one file.
+CORRECTED_FIELDS = (
+    "chegada_real", "partida_real", "situacao_voo", "codigo_justificativa", "chegada_prevista", "icao_aerodromo_destino",
+    "codigo_tipo_linha", "codigo_autorizacao",
+)
+
+
+def flight_corrections(spark, root: str) -> DataFrame:
+    """What changed when a flight was delivered again: one row per field that differs.
+
+    Each file's version of a flight (its greatest row) is compared with that of the file
+    before; empty texts count as NULL.  Flights with a missing key field cannot be followed.
+    """
+    flights = tables.flight_records(spark, root).dropna(subset=list(FLIGHT_KEY))
+    # Dealt by flight at once, so that both the choice per file and the comparison stay in place.
+    per_file = flights.repartition(*FLIGHT_KEY).groupBy(*FLIGHT_KEY, "source_file")
+    version = per_file.agg(F.max(F.struct(*CORRECTED_FIELDS)).alias("now"))
+    by_flight = Window.partitionBy(*FLIGHT_KEY).orderBy("source_file")
+    pairs = version.select(
+        "*", F.lag("source_file").over(by_flight).alias("previous_file"), F.lag("now").over(by_flight).alias("before")
+    ).where(F.col("previous_file").isNotNull() & ~F.col("before").eqNullSafe(F.col("now")))
+    text = lambda row, field: F.nullif(F.col(f"{row}.{field}"), F.lit(""))
+    fields = [
+        F.struct(F.lit(f).alias("column_name"), text("before", f).alias("old_value"), text("now", f).alias("new_value"))
+        for f in CORRECTED_FIELDS
+    ]
+    changes = pairs.select(*FLIGHT_KEY, "source_file", "previous_file", F.explode(F.array(*fields)).alias("c"))
+    return changes.where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value"))).select(
+        *FLIGHT_KEY, "source_file", "c.column_name", "previous_file", "c.old_value", "c.new_value"
+    )
+
+
+_KEY_SQL = ", ".join(FLIGHT_KEY)
+_CHANGES_SQL = " UNION ALL ".join(
+    f"SELECT {_KEY_SQL}, source_file, '{f}' AS column_name, lag(source_file) OVER w AS previous_file, "
+    f"lag(nullif({f}, '')) OVER w AS old_value, nullif({f}, '') AS new_value FROM versions "
+    f"WINDOW w AS (PARTITION BY {_KEY_SQL} ORDER BY source_file)"
+    for f in CORRECTED_FIELDS
+)
+
+FLIGHT_CORRECTIONS_SQL = f"""
+WITH versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY {_KEY_SQL}, source_file ORDER BY {', '.join(f'{f} DESC NULLS LAST' for f in CORRECTED_FIELDS)}) AS rn
+    FROM flight_records WHERE {' AND '.join(f'{k} IS NOT NULL' for k in FLIGHT_KEY)})
+  WHERE rn = 1)
+SELECT * FROM ({_CHANGES_SQL}) WHERE previous_file IS NOT NULL AND old_value IS DISTINCT FROM new_value
+"""
+
+
 # ---------------------------------------------------------------- the tables of a lake
 
 

@@ -82,3 +82,20 @@ def test_landing_refreshes_every_table_and_repeats_without_effect(spark, scratch
     report = writers.read_current(spark, f"{lake}/gold/leading_airlines")
     assert {r["legal_name"] for r in report.collect()} == {"Aurora", "Beta"}
     state()
+
+
+def test_corrections_between_successive_files(spark, scratch):
+    may, june, july = (f"VRA_20210{m}_00001.json" for m in (5, 6, 7))
+    planned = flight("AAA", "SBAA", "SBBB", file=may, operated=False, chegada_real="")
+    flown = flight("AAA", "SBAA", "SBBB", file=june)
+    rerouted = flight("AAA", "SBAA", "SBCC", file=july)
+    unkeyed = [flight("AAA", None, "SBBB", file=f, operated=f == june) for f in (may, june)]
+    rows_in = [rerouted, planned, flown, flown, flight("BBB", "SBAA", "SBBB", file=may), flight("BBB", "SBAA", "SBBB", file=june), *unkeyed]
+    write_tables(spark, scratch, rows_in, REGISTRY, REPLIES)
+    got = [tuple(r)[4:] for r in deliveries.flight_corrections(spark, scratch).collect()]
+    assert sorted(got) == [
+        (june, "chegada_real", may, None, "2021-03-01 11:00:00"),
+        (june, "partida_real", may, None, "2021-03-01 10:00:00"),
+        (june, "situacao_voo", may, "CANCELADO", "REALIZADO"),
+        (july, "icao_aerodromo_destino", june, "SBBB", "SBCC"),
+    ]

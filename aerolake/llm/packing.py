@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +31,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+# White space as the split pattern has it.  The tokenizer gives up on runs of about a million.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text, the same as from the encoding itself, however long its white space is.
+
+    The pattern splits a run of white space before its last character if more text follows.  So
+    long runs are cut out there and encoded as the single piece that they are.
+    """
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 class CapacityTree:
     """Segment tree over free space 0..capacity: finds the fullest open bin that still fits."""
 
@@ -118,11 +138,11 @@ def pack_documents(
     kind = np.dtype("<u2") if end < 1 << 16 else np.dtype("<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         pieces, held = [], 0
         for batch in slices(batches, "text"):
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encode(text.as_py() or ""), end], kind)
+                ids = np.array([*encode_text(encoding, text.as_py() or ""), end], kind)
                 pieces += [(doc, at, ids[at : at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= group_tokens:

@@ -1,15 +1,18 @@
 """Corpus operators against brute force, round trips and odd rows; all texts are made up."""
 
+import gzip
 import hashlib
 import itertools
 import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from aerolake.llm import (
@@ -292,6 +295,43 @@ def test_derived_records_refer_to_their_response(spark):
     assert text.decode() == "T & U\nHello\nthere\nlink" and headers["WARC-Refers-To"] == "<urn:x>"
 
 
+def response(body, *http_headers, kind="WARC-Type: response"):
+    http = "\r\n".join(["HTTP/1.1 200 OK", *http_headers]).encode() + b"\r\n\r\n" + body
+    return f"WARC/1.1\r\n{kind}\r\nwarc-record-id: <urn:x>\r\n\r\n".encode() + http
+
+
+def test_encoded_and_binary_responses():
+    page = b"<TITLE>T</TITLE><STYLE>p{}</STYLE>a &lt; b < c<br>d <!-- x --> e <a class=y HREF=/z>f</a>"
+    text = "T\na < b < c\nd e f"
+    chunks = b"".join(b"%x;q\r\n%s\r\n" % (len(c), c) for c in (page[:7], page[7:])) + b"0\r\n\r\n"
+    for body, headers in (
+        (page, ()), (gzip.compress(page), ("content-encoding: gzip",)), (chunks, ("Transfer-Encoding: Chunked",)),
+        (page, ("Content-Encoding: gzip", "Content-Type: text/html")),
+    ):
+        about, converted = [web_archive.parse_record(r[-1])[1].decode() for r in web_archive.derive(response(body, *headers, kind="warc-type: response"))]
+        assert converted == text and about.startswith("title: T\r\noutlink: /z\r\n")
+    image = web_archive.derive(response(b"\x89PNG\0\0", "Content-Type: image/png"))
+    assert [r[0] for r in image] == ["metadata"]
+    assert web_archive.derive(response(page, kind="WARC-Type: request")) == []
+
+
+@pytest.mark.parametrize("piece", ["<a x ", "<!-- ", "<script>", "<title>", "<", "<a href=", "</", "<!-- -->", "&amp", "<a>"])
+def test_broken_pages_take_no_longer(piece):
+    start = time.process_time()
+    web_archive.derive(response(piece.encode() * (1_000_000 // len(piece)), "Content-Type: text/html"))
+    assert time.process_time() - start < 10
+
+
+def test_long_white_space_keeps_its_token_ids():
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS))
+    encoding = tiktoken.Encoding("ranks", pat_str=packing.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for space in (" ", "\n", " \n\t", "\u3000"):
+        run = space * 12_000
+        for text in (f"one{run}two", f"{run}.", f"it's{run}", f"{run}x{run}\n\x1f{run} 7"):
+            assert packing.encode_text(encoding, text) == encoding.encode_ordinary(text)
+    assert len(packing.encode_text(encoding, "a" + " " * 2_000_000 + "b")) > 2
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -8,7 +8,7 @@ import numpy as np
 def encode(values: np.ndarray, universe: int) -> bytes:
     """``values``: non-decreasing, from 0 to below ``universe``."""
     n = len(values)
-    low = max(0, (universe // max(n, 1)).bit_length() - 1)
+    low = min(63, max(0, (universe // max(n, 1)).bit_length() - 1))
     values = values.astype(np.uint64)
     high = np.zeros(n + (universe >> low) + 1, bool)
     high[(values >> np.uint64(low)).astype(np.int64) + np.arange(n)] = True

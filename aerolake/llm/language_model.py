@@ -14,16 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import elias_fano
-from aerolake.llm.words import mix, slices, split_words
+from aerolake.llm.words import mix, slices, split_words, text_bytes
 from aerolake.sources.tables import read_table
 
 BLOCK_BYTES = 6 << 20  # text of a block of documents
 RANGE_BYTES = 16 << 20  # text whose n-grams one range of hashes takes
-PRIOR = (200.0, 5.0)  # weight of the shorter context, in occurrences, for bigrams and trigrams
+PACKED_BYTES = 16 << 20  # text that is dealt to blocks at a time
+HELD_WORDS = 4 << 20  # distinct words that a task holds before it passes them on
+# Weight of the shorter context, in occurrences, for bigrams and trigrams; chosen on learnable texts.
+PRIOR = (3000.0, 5.0)
 BEGIN, END = np.uint64(1), np.uint64(2)  # hashes that stand for a text's begin and end
 KEY_BITS = 36  # that stand for an n-gram within its range of hashes; about one in 100,000 is mistaken
 LEVELS = 1 << 16  # steps of a quantised probability
@@ -82,11 +87,44 @@ class Trie:
         return np.where(inside & (successors[np.minimum(at, len(successors) - 1)] == wanted), at, -1) if len(successors) else np.full(len(word), -1)
 
 
+_PACKS = "block bigint, doc_ids array<bigint>, learnt array<boolean>, sizes array<bigint>, texts binary"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts on their way to the same block travel together and compressed."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in slices(batches, "text", PACKED_BYTES):
+        batch = batch.take(pc.sort_indices(batch["block"]))
+        block = batch["block"].to_numpy()
+        data, bounds = text_bytes(batch["text"])
+        first = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        parts = list(zip(first.tolist(), [*first[1:].tolist(), len(block)]))
+        columns = [
+            pa.array(block[first]),
+            pa.array([batch["doc_id"][a:b].to_pylist() for a, b in parts], pa.list_(pa.int64())),
+            pa.array([batch["learnt"][a:b].to_pylist() for a, b in parts]),
+            pa.array([np.diff(bounds[a : b + 1]) for a, b in parts]),
+            pa.array([compress(data[bounds[a] : bounds[b]].tobytes()) for a, b in parts]),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _PACKS.split(", ")])
+
+
+def _unpack(packs: pa.Table) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Ids, marks and texts of a block's documents."""
+    flat = lambda name: packs[name].combine_chunks().flatten()
+    read = zstandard.ZstdDecompressor().decompress
+    data = b"".join(read(x) for x in packs["texts"].to_pylist())
+    ends = np.r_[0, np.cumsum(flat("sizes").to_numpy())].astype(np.int64)
+    texts = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data))
+    return flat("doc_ids"), flat("learnt").to_numpy(zero_copy_only=False).astype(bool), texts
+
+
 class Block:
     """Tokens of a block of documents, and its distinct n-grams with their own counts."""
 
-    def __init__(self, table: pa.Table):
-        words = split_words(table["text"])
+    def __init__(self, packs: pa.Table):
+        self.doc_ids, learnt, texts = _unpack(packs)
+        words = split_words(texts)
         counts = words.counts
         self.lengths = counts + 1
         self.first = np.r_[0, np.cumsum(counts + 2)]
@@ -96,7 +134,7 @@ class Block:
         inner = np.ones(len(tokens), bool)
         inner[self.first[:-1]] = inner[self.first[1:] - 1] = False
         tokens[inner] = words.hashes
-        self.learnt = np.repeat(table["learnt"].to_numpy().astype(bool), counts + 2)
+        self.learnt = np.repeat(learnt, counts + 2)
         self.vocabulary, self.ids = np.unique(tokens, return_inverse=True)
         size = len(self.vocabulary)
         start = np.zeros(len(tokens), bool)
@@ -222,25 +260,39 @@ def _score(tokens: int, distinct: int, prior: tuple[float, float]):
         known[block.first[:-1]] = False
         add = lambda x: np.add.reduceat(x, block.first[:-1]) if len(x) else x
         columns = {"n_tokens": block.lengths.astype(np.int64), "n_known": add(known.astype(np.int64))}
-        return pa.table({"doc_id": table["doc_id"], **columns, "base_score": add(base), "score": add(values)})
+        return pa.table({"doc_id": block.doc_ids, **columns, "base_score": add(base), "score": add(values)})
 
     return run
 
 
 def _vocabulary(bits: int):
+    """A task's distinct words by range of hashes, and once the number of all its words."""
+
+    def rows(words: np.ndarray, tokens: int) -> pa.RecordBatch:
+        at = _bounds(words, bits)
+        size = 1 << (64 - bits)
+        codes = [elias_fano.encode(words[a:b] - np.uint64(r * size), size) for r, (a, b) in enumerate(zip(at[:-1], at[1:]))]
+        columns = [pa.array(np.arange(len(codes)), pa.int32()), pa.array(codes), pa.array([tokens] + [0] * (len(codes) - 1))]
+        return pa.RecordBatch.from_arrays(columns, names=["range", "words", "tokens"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tokens = [np.empty(0, np.uint64)], 0
         for batch in slices(batches, "text"):
-            words, counts = np.unique(split_words(batch["text"]).hashes, return_counts=True)
-            at = _bounds(words, bits)
-            rows = [(r, words[a:b].tobytes(), int(counts[a:b].sum())) for r, (a, b) in enumerate(zip(at[:-1], at[1:]))]
-            columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["range", "words", "tokens"])
+            words = split_words(batch["text"]).hashes
+            tokens += len(words)
+            held.append(np.unique(words))
+            if sum(map(len, held)) > HELD_WORDS:
+                held = [np.unique(np.concatenate(held))]
+                if len(held[0]) > HELD_WORDS // 2:
+                    yield rows(held[0], tokens)
+                    held, tokens = [held[0][:0]], 0
+        yield rows(np.unique(np.concatenate(held)), tokens)
 
     return run
 
 
 def _distinct(table: pa.Table) -> pa.Table:
-    words = np.unique(np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64))
+    words = np.unique(np.concatenate([elias_fano.decode(x) for x in table["words"].to_pylist()]))
     return pa.table({"words": [len(words)], "tokens": [sum(table["tokens"].to_pylist())]})
 
 
@@ -276,7 +328,7 @@ def score_documents(docs: DataFrame, learnt: Column, prior: tuple[float, float]
     )
     distinct, tokens = (sums[0] or 0) + (rows > 0), (sums[1] or 0) + rows  # with the ends
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // BLOCK_BYTES + 1))
-    blocks = docs.withColumn("block", block)
+    blocks = docs.withColumn("block", block.cast("long")).mapInArrow(_pack, _PACKS)
     asked = blocks.groupBy("block").applyInArrow(
         _ask(bits),
         "range bigint, words binary, word_counts binary, ngrams binary, ngram_counts binary, block bigint",

@@ -24,6 +24,7 @@ from aerolake.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75  # least similarity of linked documents
 FRAGMENT_BYTES = 96 << 20  # text whose shingles one fragment of the first pass takes
+CODED_KEYS = 1 << 20  # shingles that are coded at a time
 PAIR_FRAGMENTS = 4
 SKETCH_BITS = 512
 PACKED = np.dtype([("doc_id", "<i8"), ("n", "<u4"), ("shared", "<u4"), ("mark", "<u8")])
@@ -67,17 +68,25 @@ def _shared(table: pa.Table) -> pa.Table:
     """
     join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     ids, sizes, keys = join("ids", np.int64), join("sizes", np.int32), join("keys", np.uint32)
+    # A fragment holds many millions of keys, so wide arrays over all of them are kept few.
     order = np.argsort(keys)
-    same = keys[order[1:]] == keys[order[:-1]]
-    shared = np.zeros(len(keys), np.int64)
+    ranked = keys[order]
+    same = ranked[1:] == ranked[:-1]
+    del ranked
+    shared = np.zeros(len(keys), np.uint8)
     shared[order[1:][same]] = 1
     shared[order[:-1][same]] = 1
-    total = np.r_[0, np.cumsum(shared)]
-    ends = np.cumsum(sizes)
-    code = mix(keys.astype(np.uint64) + (np.uint64(table["fragment"][0].as_py() + 1) << np.uint64(32)))
-    marks = np.bitwise_xor.reduceat(code, ends - sizes)
+    del order, same
+    ends = np.cumsum(sizes, dtype=np.int64)
+    starts = ends - sizes
+    marks = np.zeros(len(ids), np.uint64)
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(CODED_KEYS, len(keys), CODED_KEYS)), len(ids)])
+    salt = np.uint64(table["fragment"][0].as_py() + 1) << np.uint64(32)
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        code = mix(keys[starts[first] : ends[last - 1]].astype(np.uint64) + salt)
+        marks[first:last] = np.bitwise_xor.reduceat(code, starts[first:last] - starts[first])
     rows = np.zeros(len(ids), PACKED)
-    for name, values in zip(PACKED.names, (ids, sizes, total[ends] - total[ends - sizes], marks)):
+    for name, values in zip(PACKED.names, (ids, sizes, np.add.reduceat(shared, starts, dtype=np.int64), marks)):
         rows[name] = values
     parts = table["parts"][0].as_py()
     part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)

@@ -259,3 +259,70 @@ def refresh_leaders(
     names = known_airports(service).select(F.col("icao").alias("airport"), F.col("name").alias("airport_name"))
     writers.replace_table(ranked.join(names, "airport", "left"), f"{lake}/gold/leading_airlines")
     writers.replace_table(airlines, f"{lake}/gold/airline_names")
+
+
+# ---------------------------------------------------------------- unusual values
+
+CODED = (
+    "icao_empresa_aerea", "codigo_autorizacao", "codigo_tipo_linha", "icao_aerodromo_origem",
+    "icao_aerodromo_destino", "situacao_voo", "codigo_justificativa",
+)
+
+
+def _value_counts(flights: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per coded column and value (and columns ``by``); NULL is a value."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CODED])
+    return flights.select(*by, F.inline(values)).groupBy(*by, "column_name", "value").agg(F.count("*").alias("rows"))
+
+
+def drift(landed: DataFrame, new: DataFrame) -> DataFrame:
+    """How far the codes in each file of ``new`` differ from those landed, per file and coded column.
+
+    ``shift`` is the share of rows that would need another value for equal shares: 0 for the same
+    mix of values, 1 for none in common, NULL when nothing is landed.  Both sides are counted per
+    value first, so that only counts are joined.
+    """
+    known = _value_counts(landed).withColumnRenamed("rows", "known_rows").withColumnRenamed("value", "known")
+    totals = known.groupBy("column_name").agg(F.sum("known_rows").alias("landed_rows"))
+    counts = _value_counts(new, ("source_file",)).withColumn(
+        "file_rows", F.sum("rows").over(Window.partitionBy("source_file", "column_name"))
+    )
+    same = (counts["column_name"] == known["column_name"]) & counts["value"].eqNullSafe(known["known"])
+    compared = counts.join(known.withColumn("seen", F.lit(True)), same, "left").drop(known["column_name"])
+    compared = compared.join(totals, "column_name", "left")
+    unseen = F.col("seen").isNull() & F.col("value").isNotNull()
+    in_common = F.least(F.col("rows") / F.col("file_rows"), F.coalesce("known_rows", F.lit(0)) / F.col("landed_rows"))
+    return compared.groupBy("source_file", "column_name").agg(
+        F.max("file_rows").alias("file_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_rows"),
+        F.count_if(unseen).alias("unseen_values"),
+        F.sum(F.when(unseen, F.col("rows")).otherwise(0)).alias("unseen_rows"),
+        # Sums of shares may pass 1 by a rounding error.
+        F.when(F.max("landed_rows").isNotNull(), F.greatest(F.lit(0.0), 1 - F.sum(in_common))).alias("shift"),
+    )
+
+
+def delivery_drift(spark, root: str) -> DataFrame:
+    """Changed codes and shifted values in each new delivery file, to see before it is landed."""
+    return drift(tables.flight_records(spark, root), incremental_flight_ingest(spark, root))
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH {_NEW_ROWS_CTE},
+landed AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM flight_records" for c in CODED)}),
+fresh AS ({" UNION ALL ".join(f"SELECT source_file, '{c}' AS column_name, {c} AS value FROM new_rows" for c in CODED)}),
+files AS (SELECT source_file, column_name, count(*) AS file_rows, count(*) - count(value) AS null_rows FROM fresh GROUP BY 1, 2),
+either AS (
+  SELECT DISTINCT f.source_file, f.column_name, v.value FROM files f
+  JOIN (SELECT column_name, value FROM landed UNION SELECT column_name, value FROM fresh) v USING (column_name)),
+shares AS (
+  SELECT e.*, (SELECT count(*) FROM fresh n WHERE n.source_file = e.source_file AND n.column_name = e.column_name
+                 AND n.value IS NOT DISTINCT FROM e.value) AS new_n,
+         (SELECT count(*) FROM landed l WHERE l.column_name = e.column_name AND l.value IS NOT DISTINCT FROM e.value) AS old_n
+  FROM either e)
+SELECT source_file, column_name, file_rows, null_rows,
+       count(*) FILTER (WHERE value IS NOT NULL AND new_n > 0 AND old_n = 0) AS unseen_values,
+       CAST(coalesce(sum(new_n) FILTER (WHERE value IS NOT NULL AND old_n = 0), 0) AS BIGINT) AS unseen_rows,
+       sum(abs(new_n / file_rows - old_n / (SELECT count(*) FROM flight_records))) / 2 AS shift
+FROM shares JOIN files USING (source_file, column_name) GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_connection
 from tests.conftest import data_root
 
-MODULES = ["reports", "silver", "dimensions", "traffic", "incremental", "network", "deliveries", "registry", "revisions"]
+MODULES = ["reports", "silver", "dimensions", "traffic", "incremental", "network", "deliveries", "registry", "revisions", "schedules", "analytics"]
 
 
 def _pairs():

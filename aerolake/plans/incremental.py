@@ -419,10 +419,15 @@ FLIGHT_VERSION_ORDER = (
 
 
 def current_flights(records: DataFrame) -> DataFrame:
-    """One row per flight key, the one from the latest delivery (see ``FLIGHT_VERSION_ORDER``)."""
+    """One row per flight key, the one from the latest delivery (see ``FLIGHT_VERSION_ORDER``).
+
+    Rows are dealt by flight first.  Most flights come once or twice, so to choose among the rows
+    of each file part before that would sort them all for little, in tasks as large as the part.
+    """
     keyed = records.where(F.col(FLIGHT_KEY[0]).isNotNull())
     for k in FLIGHT_KEY[1:]:
         keyed = keyed.where(F.col(k).isNotNull())
+    keyed = keyed.repartition(*FLIGHT_KEY)
     return latest_per_key(keyed, list(FLIGHT_KEY), list(FLIGHT_VERSION_ORDER)).select(*records.columns)
 
 

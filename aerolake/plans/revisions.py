@@ -90,10 +90,11 @@ def is_of_delivery(file_month: str) -> Column:
 def withdrawn_flights(records: DataFrame, file_month: str) -> DataFrame:
     """Flights whose current row goes with the delivery of ``file_month``, and what they go back to.
 
-    One mergeable aggregate finds both the current row and the latest one of other deliveries.
+    One aggregate finds both the current row and the latest one of other deliveries.  Rows are dealt
+    by flight first, so that no task has to sort a whole file part.
     """
     withdrawn = is_of_delivery(file_month)
-    latest = records.dropna(subset=list(FLIGHT_KEY)).groupBy(*FLIGHT_KEY).agg(
+    latest = records.dropna(subset=list(FLIGHT_KEY)).repartition(*FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(
         F.max(_version()).alias("now"), F.max(F.when(~withdrawn, _version())).alias("back")
     )
     # Where the current row is another delivery's, both are the same.

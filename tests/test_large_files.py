@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aerolake.plans import incremental, revisions, schedules
+from aerolake.plans import analytics, incremental, revisions, schedules
 from tests.fixtures import FLIGHT_SCHEMA, flight
 from tests.test_plans import formatted
 
@@ -18,7 +18,7 @@ def flights_root(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("job", [incremental.flight_record_upsert, revisions.delivery_withdrawal, schedules.peak_aircraft_in_air])
+@pytest.mark.parametrize("job", [incremental.flight_record_upsert, revisions.delivery_withdrawal, schedules.peak_aircraft_in_air, analytics.traffic_cube])
 def test_flights_are_dealt_before_they_are_sorted(spark, flights_root, job):
     tree = formatted(job(spark, flights_root)).split("\n\n")[0]
     scan = tree.splitlines()[::-1]  # from the scan of the flights upwards

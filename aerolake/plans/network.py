@@ -91,42 +91,35 @@ def airport_pagerank(spark, root: str) -> DataFrame:
 def two_leg_connections(spark, root: str, min_min: int = 45, max_min: int = 240) -> DataFrame:
     """Same-carrier two-leg connections through each transfer airport within a time window.
 
-    Legs are first counted per (carrier, origin, via, arrival second) and per
-    (carrier, via, destination, departure second), so legs that share all of those
-    collapse into one weighted row before any shuffle.  The weighted legs then meet
-    in a band join on (carrier, via, hour bucket): each arrival is matched only with
-    departures in the hour buckets its window covers, and a matched pair adds
-    ``n_in * n_out`` connections.  No (carrier, airport) group is ever paired whole.
+    Time is cut into spans as long as the window.  Each arrival goes to its span and each
+    departure to those that its window reaches, two at most, so legs meet by (carrier, via,
+    span) and no (carrier, airport) group is ever paired whole.  Legs of one route and second are
+    counted where they meet, and a matched pair adds ``n_in * n_out`` connections.
     """
-    f = tables.flight_records(spark, root).distinct()
-    legs = f.where(
-        F.col("icao_empresa_aerea").isNotNull()
-        & F.col("icao_aerodromo_origem").isNotNull()
-        & F.col("icao_aerodromo_destino").isNotNull()
-    ).select(
+    f = tables.flight_records(spark, root)
+    lo, hi = min_min * 60, max_min * 60
+    span = max(hi - lo, 3600)
+    named = ("icao_empresa_aerea", "icao_aerodromo_origem", "icao_aerodromo_destino")
+    # Of what else tells two rows apart, a hash travels; nulls count by their place.
+    rest = [c for c in f.columns if c not in (*named, "partida_real", "chegada_real")]
+    record = F.xxhash64(*[part for c in rest for part in (F.col(c).isNull(), F.col(c))])
+    legs = f.dropna(subset=list(named)).select(
         F.col("icao_empresa_aerea").alias("carrier"),
         F.col("icao_aerodromo_origem").alias("o"),
         F.col("icao_aerodromo_destino").alias("d"),
         epoch_seconds(flight_time("partida_real")).alias("dep_s"),
         epoch_seconds(flight_time("chegada_real")).alias("arr_s"),
+        record.alias("record"),
     ).where(F.col("dep_s").isNotNull() & F.col("arr_s").isNotNull())
-    lo, hi = min_min * 60, max_min * 60
-    arriving = legs.groupBy("carrier", F.col("o").alias("origin"), F.col("d").alias("via"), "arr_s").agg(
-        F.count(F.lit(1)).alias("n_in")
-    )
-    leaving = legs.groupBy("carrier", F.col("o").alias("via"), F.col("d").alias("destination"), "dep_s").agg(
-        F.count(F.lit(1)).alias("n_out")
-    )
-    first = arriving.select(
-        "carrier",
-        "origin",
-        "via",
-        "arr_s",
-        "n_in",
-        F.explode(F.sequence(F.floor((F.col("arr_s") + lo) / 3600), F.floor((F.col("arr_s") + hi) / 3600))).alias("bucket"),
-    )
-    second = leaving.withColumn("bucket", F.floor(F.col("dep_s") / 3600))
-    pairs = first.join(second, ["carrier", "via", "bucket"]).where(
+    # Repeats are told after the shuffle: few rows have any, so to look for them before saves little.
+    legs = legs.repartition("record").distinct()
+    at = ("carrier", "via", "span")
+    arriving = legs.select("carrier", F.col("d").alias("via"), F.floor(F.col("arr_s") / span).alias("span"), F.col("o").alias("origin"), "arr_s")
+    reached = F.sequence(F.floor((F.col("dep_s") - hi) / span), F.floor((F.col("dep_s") - lo) / span))
+    leaving = legs.select("carrier", F.col("o").alias("via"), F.explode(reached).alias("span"), F.col("d").alias("destination"), "dep_s")
+    arriving = arriving.repartition(*at).groupBy(*at, "origin", "arr_s").agg(F.count("*").alias("n_in"))
+    leaving = leaving.repartition(*at).groupBy(*at, "destination", "dep_s").agg(F.count("*").alias("n_out"))
+    pairs = arriving.join(leaving, list(at)).where(
         (F.col("dep_s") - F.col("arr_s")).between(lo, hi) & (F.col("destination") != F.col("origin"))
     )
     return pairs.groupBy("carrier", "origin", "via", "destination").agg(

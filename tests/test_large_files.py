@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aerolake.plans import analytics, incremental, revisions, schedules
+from aerolake.plans import analytics, incremental, network, revisions, schedules
 from tests.fixtures import FLIGHT_SCHEMA, flight
 from tests.test_plans import formatted
 
@@ -24,3 +24,17 @@ def test_flights_are_dealt_before_they_are_sorted(spark, flights_root, job):
     scan = tree.splitlines()[::-1]  # from the scan of the flights upwards
     steps = re.findall(r"Exchange|Sort|Scan", "\n".join(scan))
     assert steps[:2] == ["Scan", "Exchange"]
+
+
+def test_connections_shuffle_no_texts_they_do_not_report(spark, flights_root):
+    plan = formatted(network.two_leg_connections(spark, flights_root))
+    moved = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Exchange")]
+    assert moved and not any("numero_voo" in b or "source_file" in b for b in moved)
+
+
+def test_connections_tell_records_apart_by_where_nulls_are(spark, tmp_path):
+    # Made up for the test: two records differ only in which of two fields holds the text; one is repeated.
+    first = [flight("AAA", "SBAA", "SBBB", codigo_autorizacao=a, codigo_tipo_linha=t) for a, t in (("N", None), (None, "N"), (None, "N"))]
+    second = [flight("AAA", "SBBB", "SBCC", hour=12)]
+    spark.createDataFrame(first + second, FLIGHT_SCHEMA).write.parquet(f"{tmp_path}/flight_records.parquet")
+    assert [tuple(r) for r in network.two_leg_connections(spark, str(tmp_path)).collect()] == [("AAA", "SBAA", "SBBB", "SBCC", 2)]

@@ -53,6 +53,8 @@ def skewed_root(spark, tmp_path_factory):
     spark.createDataFrame([], "source_file string, line_no bigint, line string").write.parquet(
         f"{root}/flight_feed.parquet"
     )
+    attempts = "array<struct<delay_ms: bigint, http_status: int, body: string>>"
+    spark.createDataFrame([], f"icao_param string, replies {attempts}").write.parquet(f"{root}/lookup_replies.parquet")
     return root
 
 

@@ -22,6 +22,8 @@ from aerolake.functions.timeparse import flight_time, minutes_between
 from aerolake.sources import feed as feedlib
 from aerolake.sources import tables
 
+# Flights per part while a model is fitted; each pass reads a part whole from memory.
+FLIGHTS_PER_PART = 250_000
 CATEGORIES = ("carrier", "origin", "destination", "line_type", "hour", "weekday", "month")
 
 
@@ -57,6 +59,12 @@ def _feature_stages() -> list:
     return [idx, enc, vec]
 
 
+def dealt_for_fit(flights: DataFrame) -> DataFrame:
+    """The flights in parts of about ``FLIGHTS_PER_PART``, however large the files they come from."""
+    parts = max(1, -(-flights.count() // FLIGHTS_PER_PART))
+    return flights.repartition(parts, "numero_voo", "partida_prevista")
+
+
 def cancellation_training_rows(flights: DataFrame) -> DataFrame:
     """Landed records that were operated (label 0) or cancelled (label 1)."""
     rows = flights.where(F.col("situacao_voo").isin("CANCELADO", "REALIZADO"))
@@ -67,7 +75,7 @@ def cancellation_training_rows(flights: DataFrame) -> DataFrame:
 
 def fit_cancellation_model(flights: DataFrame) -> PipelineModel:
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50)
-    return Pipeline(stages=[*_feature_stages(), lr]).fit(cancellation_training_rows(flights))
+    return Pipeline(stages=[*_feature_stages(), lr]).fit(cancellation_training_rows(dealt_for_fit(flights)))
 
 
 def cancellation_model(spark, root: str) -> DataFrame:
@@ -87,7 +95,7 @@ def delay_training_rows(flights: DataFrame) -> DataFrame:
 
 def fit_arrival_delay_model(flights: DataFrame) -> PipelineModel:
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*_feature_stages(), lin]).fit(delay_training_rows(flights))
+    return Pipeline(stages=[*_feature_stages(), lin]).fit(delay_training_rows(dealt_for_fit(flights)))
 
 
 def arrival_delay_model(spark, root: str) -> DataFrame:

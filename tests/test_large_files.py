@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aerolake.plans import analytics, incremental, network, revisions, schedules
+from aerolake.plans import analytics, incremental, models, network, revisions, schedules
 from tests.fixtures import FLIGHT_SCHEMA, flight
 from tests.test_plans import formatted
 
@@ -38,3 +38,13 @@ def test_connections_tell_records_apart_by_where_nulls_are(spark, tmp_path):
     second = [flight("AAA", "SBBB", "SBCC", hour=12)]
     spark.createDataFrame(first + second, FLIGHT_SCHEMA).write.parquet(f"{tmp_path}/flight_records.parquet")
     assert [tuple(r) for r in network.two_leg_connections(spark, str(tmp_path)).collect()] == [("AAA", "SBAA", "SBBB", "SBCC", 2)]
+
+
+def test_models_are_fitted_on_parts_of_bounded_size(spark, flights_root, monkeypatch):
+    monkeypatch.setattr(models, "FLIGHTS_PER_PART", 30)
+    seen = []
+    rows = models.cancellation_training_rows
+    monkeypatch.setattr(models, "cancellation_training_rows", lambda flights: seen.append(flights) or rows(flights))
+    flights = spark.read.parquet(f"{flights_root}/flight_records.parquet")
+    models.fit_cancellation_model(flights.unionByName(flights.replace("REALIZADO", "CANCELADO", "situacao_voo")))
+    assert seen[0].rdd.getNumPartitions() == 7

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from aerolake.plans import analytics, incremental, models, network, revisions, schedules
+from aerolake.sources import feed
 from tests.fixtures import FLIGHT_SCHEMA, flight
 from tests.test_plans import formatted
 
@@ -48,3 +49,12 @@ def test_models_are_fitted_on_parts_of_bounded_size(spark, flights_root, monkeyp
     flights = spark.read.parquet(f"{flights_root}/flight_records.parquet")
     models.fit_cancellation_model(flights.unionByName(flights.replace("REALIZADO", "CANCELADO", "situacao_voo")))
     assert seen[0].rdd.getNumPartitions() == 7
+
+
+@pytest.mark.parametrize("job", [feed.parse_feed])
+def test_flight_lines_are_not_parsed_again_by_filters(spark, job):
+    # Feed lines made up for the test.
+    lines = spark.createDataFrame([("f.json", 1, '{"a": 1}'), ("f.json", 2, "{")], "source_file string, line_no bigint, line string")
+    steps = re.split(r"\n\(\d+\) ", formatted(job(lines)))
+    assert sum("parseJson" in step for step in steps) == 1
+    assert not any("parseJson" in step for step in steps if step.startswith("Filter"))

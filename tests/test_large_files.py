@@ -51,7 +51,7 @@ def test_models_are_fitted_on_parts_of_bounded_size(spark, flights_root, monkeyp
     assert seen[0].rdd.getNumPartitions() == 7
 
 
-@pytest.mark.parametrize("job", [feed.parse_feed])
+@pytest.mark.parametrize("job", [feed.parse_feed, feed.feed_quarantine])
 def test_flight_lines_are_not_parsed_again_by_filters(spark, job):
     # Feed lines made up for the test.
     lines = spark.createDataFrame([("f.json", 1, '{"a": 1}'), ("f.json", 2, "{")], "source_file string, line_no bigint, line string")

@@ -90,7 +90,8 @@ def aircraft_in_air(flights: DataFrame, max_hours: int = 24) -> DataFrame:
     up = F.struct(F.greatest("dep", midnight(F.col("day"))).alias("at"), F.lit(1).alias("change"))
     down = F.struct(F.col("arr").alias("at"), F.lit(-1).alias("change"))
     events = days.select("carrier", "day", F.inline(F.array(up, down))).where(F.to_date("at") == F.col("day"))
-    # Flights that leave and land at the same second count together, as rows of equal order do.
+    # Flights that leave and land at the same second count together: a day has no more rows than seconds.
+    events = events.groupBy("carrier", "day", "at").agg(F.sum("change").alias("change"))
     so_far = Window.partitionBy("carrier", "day").orderBy("at")
     counted = events.withColumn("aircraft", F.sum("change").over(so_far))
     return counted.groupBy("carrier", month_text("day").alias("month")).agg(

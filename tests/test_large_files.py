@@ -27,6 +27,11 @@ def test_flights_are_dealt_before_they_are_sorted(spark, flights_root, job):
     assert steps[:2] == ["Scan", "Exchange"]
 
 
+def test_aircraft_are_counted_over_instants_and_not_over_flights(spark, flights_root):
+    tree = formatted(schedules.peak_aircraft_in_air(spark, flights_root)).split("\n\n")[0]
+    assert "HashAggregate" in tree.split("Window")[-1]
+
+
 def test_connections_shuffle_no_texts_they_do_not_report(spark, flights_root):
     plan = formatted(network.two_leg_connections(spark, flights_root))
     moved = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Exchange")]

@@ -236,6 +236,17 @@ def test_long_lines_may_differ_by_more(spark):
     assert {frozenset((r["line"], r["other_line"])) for r in rows} == want and len(rows) == len(want)
 
 
+def test_long_lines_are_paired_without_shuffling_their_texts(spark, capsys):
+    rng = random.Random(9)
+    line = "".join(rng.choice("abcdeé 😀") for _ in range(300))
+    lines = near_lines._lines(documents(spark, [line, line, f"{line[:150]}#{line[150:]}", line[::-1]]))
+    pairs = near_lines._long_pairs(lines, 2)
+    assert pairs.distinct().count() == 1
+    pairs.explain("simple")
+    shuffles = [row for row in capsys.readouterr().out.splitlines() if "Exchange" in row]
+    assert len(shuffles) == 2 and all("key" not in row and "line" not in row for row in shuffles)
+
+
 def test_every_place_of_a_repeated_line_is_given(spark):
     line = "The same passage stands word for word in many documents"
     docs = documents(spark, [f"{line}\nok", f"only here, and nowhere else at all\n{line}", f"ok\n{line[:-1]}", line, None])
